@@ -75,10 +75,12 @@ def cumulative_counts(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    out: str = "quantile") -> DataFrame:
-    """Quantiles with linear interpolation between order statistics (``q*(n-1)``).
+                    out: str = "quantile", interpolation: str = "linear") -> DataFrame:
+    """Quantiles from order statistics at position ``q*(n-1)`` (0-based).
 
-    Returns ``keys, q, <out>`` for groups with at least one non-NULL value.
+    ``linear`` interpolates between the two neighbouring order statistics;
+    ``lower`` takes the one at ``floor(q*(n-1))``. Returns ``keys, q, <out>``
+    for groups with at least one non-NULL value.
     """
     orig_keys = list(keys)
     df, keys = _with_keys(df.select(*orig_keys, value), orig_keys)
@@ -87,7 +89,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     n1 = F.col("total_c") - 1
     hit = (cum.select(*keys, value, "below_c", "c", "total_c",
                       F.explode(F.transform(grid, lambda q: F.struct(
-                          q.alias("q"), F.floor(q * n1).alias("lo"), F.ceil(q * n1).alias("hi"),
+                          q.alias("q"), F.floor(q * n1).alias("lo"),
+                          (F.floor(q * n1) if interpolation == "lower" else F.ceil(q * n1)).alias("hi"),
                           (q * n1).alias("pos")))).alias("g"))
            .where(((F.col("g.lo") >= F.col("below_c")) & (F.col("g.lo") < F.col("below_c") + F.col("c")))
                   | ((F.col("g.hi") >= F.col("below_c")) & (F.col("g.hi") < F.col("below_c") + F.col("c")))))

@@ -174,3 +174,20 @@ def amort_scores(spark: SparkSession, data_dir: str, splits=("train", "valid", "
 
 def amort_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return amort_scores(spark, data_dir).select("id", "split", "amort_score")
+
+
+def approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Quartiles of each static numeric column on train from a quantile sketch.
+
+    One aggregate with map-side sketches; the rank error is at most n/accuracy.
+    """
+    from ..operators.scaling import long_values
+    cols = static_numeric_columns(train_schema(spark, data_dir))
+    long = long_values(read_split(spark, data_dir, "train"), cols).where(F.col("value").isNotNull())
+    probs = [0.25, 0.5, 0.75]
+    q = long.groupBy("column").agg(F.percentile_approx("value", probs, accuracy).alias("v"))
+    names = spark.createDataFrame([(c,) for c in cols], "column string")
+    return (names.join(q, "column", "left")
+            .select("column", F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("q"),
+                                                     F.coalesce("v", F.array_repeat(F.lit(None).cast("double"), 3))
+                                                     .alias("value")))))
