@@ -169,9 +169,9 @@ def top_variance_columns(train: DataFrame, k: int = 20, sample: bool = False,
     """``column, variance, rank`` for the k numeric columns of largest variance (NULL/NaN skipped)."""
     cols = list(columns) if columns is not None else numeric_columns(train.schema)
     fn = F.var_samp if sample else F.var_pop
-    wide = train.agg(*[fn(clean(c)).alias(c) for c in cols])
-    long = wide.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("variance"))
-                                          for c in cols])))
+    cells = [F.struct(F.lit(c).alias("column"), clean(c).alias("x")) for c in cols]
+    long = (train.select(F.inline(F.array(*cells))).groupBy("column")
+            .agg(fn("x").alias("variance")))
     w = Window.orderBy(F.desc("variance"), "column")
     return (long.where(F.col("variance").isNotNull() & ~F.isnan("variance"))
             .orderBy(F.desc("variance"), "column").limit(k)

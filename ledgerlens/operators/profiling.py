@@ -81,14 +81,14 @@ def missing_profile(table: DataFrame, split: str) -> DataFrame:
     def missing(f):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            return F.count_if(c.isNull() | F.isnan(c))
-        return F.count_if(c.isNull())
+            return (c.isNull() | F.isnan(c)).cast("long")
+        return c.isNull().cast("long")
     fields = [f for f in table.schema.fields if f.name != "split"]
-    wide = table.agg(F.count(F.lit(1)).alias("_n"), *[missing(f).alias(f.name) for f in fields])
-    cells = [F.struct(F.lit(f.name).alias("column"), F.col(f"`{f.name}`").alias("_m")) for f in fields]
-    return (wide.select("_n", F.inline(F.array(*cells)))
-            .select(F.lit(split).alias("split"), "column", (100.0 * F.col("_m") / F.col("_n")).alias("missing_pct"))
-            .where(F.col("missing_pct") > 0))
+    cells = [F.struct(F.lit(f.name).alias("column"), missing(f).alias("_m")) for f in fields]
+    return (table.select(F.inline(F.array(*cells))).groupBy("column")
+            .agg((100.0 * F.sum("_m") / F.count(F.lit(1))).alias("missing_pct"))
+            .where(F.col("missing_pct") > 0)
+            .select(F.lit(split).alias("split"), "column", "missing_pct"))
 
 
 def rank_missing(profile: DataFrame) -> DataFrame:
@@ -131,11 +131,12 @@ def pearson(a: Column, b: Column) -> Column:
 
 
 def pearson_with(df: DataFrame, columns: Sequence[str], other: str) -> DataFrame:
-    """``feature, correlation`` over rows where both sides are present; NULL when undefined."""
-    wide = df.agg(*[pearson(clean(c), F.col(other).cast("double")).alias(c) for c in columns])
-    cells = [F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").alias("r")) for c in columns]
-    return wide.select(F.inline(F.array(*cells))).select(
-        "feature", F.when(F.isnan("r"), F.lit(None).cast("double")).otherwise(F.col("r")).alias("correlation"))
+    """``feature, correlation`` of each column with ``other`` (long form: one small aggregate per column)."""
+    cells = [F.struct(F.lit(c).alias("feature"), clean(c).alias("x")) for c in columns]
+    long = df.select(F.col(other).cast("double").alias("_y"), F.inline(F.array(*cells)))
+    got = long.groupBy("feature").agg(pearson(F.col("x"), F.col("_y")).alias("correlation"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return names.join(got, "feature", "left")
 
 
 def rank_correlations(corr: DataFrame) -> DataFrame:
@@ -148,17 +149,14 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All ordered pairs with pairwise-complete Pearson r (1 on the diagonal of a non-constant column)."""
     idx = {c: i for i, c in enumerate(columns)}
     pairs = [(a, b) for a in columns for b in columns if idx[a] <= idx[b]]
-    wide = df.agg(*[pearson(clean(a), clean(b)).alias(f"p{idx[a]}_{idx[b]}") for a, b in pairs])
-    cells = []
-    for a in columns:
-        for b in columns:
-            i, j = sorted((idx[a], idx[b]))
-            r = F.col(f"p{i}_{j}")
-            r = F.when(F.isnan(r), F.lit(None).cast("double")).otherwise(r)
-            if a == b:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*cells)))
+    cells = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), clean(a).alias("x"), clean(b).alias("y"))
+             for a, b in pairs]
+    got = (df.select(F.inline(F.array(*cells))).groupBy("a", "b")
+           .agg(pearson(F.col("x"), F.col("y")).alias("r")))
+    rows = [(a, b, *sorted((a, b), key=idx.get)) for a in columns for b in columns]
+    grid = df.sparkSession.createDataFrame(rows, "col_a string, col_b string, a string, b string")
+    r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r"))
+    return grid.join(F.broadcast(got), ["a", "b"], "left").select("col_a", "col_b", r.alias("r"))
 
 
 def iqr_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
