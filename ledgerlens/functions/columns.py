@@ -12,14 +12,17 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_DOUBLE = F.lit(None).cast("double")
+
+def null_double() -> Column:
+    """A typed NULL of double type."""
+    return F.lit(None).cast("double")
 
 
 def clean(c: Column | str) -> Column:
     """A double column with NaN turned into NULL."""
     col = F.col(c) if isinstance(c, str) else c
     col = col.cast("double")
-    return F.when(F.isnan(col), NULL_DOUBLE).otherwise(col)
+    return F.when(F.isnan(col), null_double()).otherwise(col)
 
 
 def all_not_null(cols: Sequence[Column]) -> Column:
@@ -53,4 +56,4 @@ def count_true(conds: Sequence[Column]) -> Column:
 
 def clip(c: Column, lo: float, hi: float) -> Column:
     """Clip to [lo, hi], NULL staying NULL."""
-    return F.when(c.isNull(), NULL_DOUBLE).otherwise(F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
+    return F.when(c.isNull(), null_double()).otherwise(F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))

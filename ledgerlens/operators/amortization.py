@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import NULL_DOUBLE, all_not_null, clean, count_true, row_mean, row_pop_std
+from ..functions.columns import null_double, all_not_null, clean, count_true, row_mean, row_pop_std
 from ..functions.panel import panel_columns
 
 EPS = 1e-9
@@ -130,8 +130,8 @@ def with_current_shortfall(df: DataFrame, keep: Sequence[str] = KEEP) -> DataFra
         return df.select(*keep, *[F.lit(0.0).alias(n) for n in SHORTFALL_COLUMNS])
     stage1 = df.select(*keep,
                        *[F.coalesce(ib[t], F.lit(0.0)).alias(f"_p{t}") for t in sorted(ib)],
-                       *[(F.coalesce(rate.get(t, NULL_DOUBLE), F.lit(0.0)) / 1200.0).alias(f"_r{t}") for t in months],
-                       *[F.greatest(F.coalesce(rem.get(t, NULL_DOUBLE), F.lit(1.0)), F.lit(1.0)).alias(f"_n{t}")
+                       *[(F.coalesce(rate.get(t, null_double()), F.lit(0.0)) / 1200.0).alias(f"_r{t}") for t in months],
+                       *[F.greatest(F.coalesce(rem.get(t, null_double()), F.lit(1.0)), F.lit(1.0)).alias(f"_n{t}")
                          for t in months])
     exp_cols = []
     for t in months:

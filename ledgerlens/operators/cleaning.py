@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from ..functions.columns import NULL_DOUBLE, clean
+from ..functions.columns import null_double, clean
 from ..functions.panel import is_panel, numeric_columns, static_numeric_columns, string_columns
 
 # Numeric "not available" codes of the static loan fields.
@@ -29,7 +29,7 @@ def numeric_clean(name: str, sentinels=NUMERIC_SENTINELS) -> Column:
     """Value as double with NaN and the column's sentinel turned into NULL."""
     c = clean(name)
     if name in sentinels:
-        return F.when(c == F.lit(sentinels[name]), NULL_DOUBLE).otherwise(c)
+        return F.when(c == F.lit(sentinels[name]), null_double()).otherwise(c)
     return c
 
 
@@ -137,10 +137,10 @@ def align_schema(df: DataFrame, train_schema: StructType) -> DataFrame:
             continue
         numeric = isinstance(f.dataType, NumericType)
         if f.name in have:
-            num = F.col(f.name).cast("double") if numeric else NULL_DOUBLE
+            num = F.col(f.name).cast("double") if numeric else null_double()
             txt = F.lit(None).cast("string") if numeric else F.col(f.name).cast("string")
         else:
-            num = F.lit(0.0) if numeric else NULL_DOUBLE
+            num = F.lit(0.0) if numeric else null_double()
             txt = F.lit(None).cast("string") if numeric else F.lit(UNKNOWN)
         cells.append(F.struct(F.lit(f.name).alias("column"), num.alias("num_value"), txt.alias("str_value")))
     return df.select("id", F.inline(F.array(*cells)))
