@@ -75,7 +75,10 @@ def raw_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[st
     temporal = pn.window_stat_columns(names)
     stage = filled.select(*keep, *[c.alias(n) for n, c in static.items()], *[c.alias(n) for n, c in temporal.items()],
                           *[c for c in base.columns if c not in keep and c not in static])
-    with_amort = am.with_shortfall(stage, keep + list(static) + list(temporal))
+    # The static and series columns are written once before the shortfall pass: planned
+    # together, the two wide projections collapse into one expression tree that is slow
+    # to optimise and too large for whole-stage codegen.
+    with_amort = am.with_shortfall(materialize(stage), keep + list(static) + list(temporal))
     blocks = {"static": list(static), "temporal": list(temporal), "amort": list(am.SHORTFALL_COLUMNS)
               + ["amort_mask_not_applicable"]}
     return materialize(with_amort), blocks
