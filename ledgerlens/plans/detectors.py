@@ -86,6 +86,11 @@ def rp_lof_rank(spark: SparkSession, data_dir: str, bags: int = 40, dims: int =
     itself at distance 0), and ranked within its own split.
     """
     emb, _ = embed(feature_set(spark, data_dir), components)
+    return rp_lof_rank_scores(emb, bags, dims, k, seed)
+
+
+def rp_lof_rank_scores(emb: DataFrame, bags: int = 40, dims: int = 60, k: int = 7, seed: int = SEED) -> DataFrame:
+    """``id, split, score`` of ``rp_lof_rank`` over an embedding table ``id, split, target, v``."""
     d = len(emb.select("v").first()["v"])
     proj = materialize(project(emb, "v", gaussian_matrices(d, min(dims, d), bags, seed)))
     s = _bagged_lof(proj, k, proj).join(proj.where(F.col("bag") == 0).select("id", "split"), "id")
@@ -150,6 +155,11 @@ def kmeans_zdist(spark: SparkSession, data_dir: str, k: int = 15, starts: int =
     A cluster with one train loan uses a deviation of 1.
     """
     _, a = cohorts(spark, data_dir, k, starts)
+    return zdist_scores(a)
+
+
+def zdist_scores(a: DataFrame) -> DataFrame:
+    """``id, split, cluster, score`` from a cohort assignment ``id, split, cluster, distance``."""
     stats = (a.where(F.col("split") == "train").groupBy("cluster")
              .agg(F.avg("distance").alias("mu"), F.stddev_pop("distance").alias("sd"), F.count("*").alias("n")))
     sd = F.when(F.col("n") <= 1, F.lit(1.0)).otherwise(F.col("sd"))
@@ -167,6 +177,11 @@ def cohort_lof(spark: SparkSession, data_dir: str, ks=(5, 7, 9), min_cluster: in
     ``min_cluster`` train loans score 0. Every split is scored as new data.
     """
     emb, a = cohorts(spark, data_dir, k_clusters, starts)
+    return cohort_lof_scores(emb, a, ks, min_cluster)
+
+
+def cohort_lof_scores(emb: DataFrame, a: DataFrame, ks=(5, 7, 9), min_cluster: int = 60) -> DataFrame:
+    """``id, split, cluster, k, score`` of ``cohort_lof`` from an embedding and its cohort assignment."""
     rows = materialize(a.select("id", "split", "cluster").join(emb.select("id", "v"), "id"))
     train = rows.where(F.col("split") == "train")
     sizes = train.groupBy("cluster").agg(F.count("*").alias("n"))

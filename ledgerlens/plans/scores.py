@@ -60,8 +60,10 @@ def tail_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 class Calibration:
     """All calibration intermediates of one job, each materialised once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.long = score_long(spark, data_dir)
+    def __init__(self, long: DataFrame, detectors=DETECTORS):
+        """``long`` holds ``id, split, target, detector, score`` for the named detectors."""
+        self.long = long
+        self.detectors = list(detectors)
         filled = materialize(cal.score_fill(self.long))
         self.ranked = materialize(cal.rank01(self.long, filled))
         self.ecdf = materialize(cal.train_ecdf(self.long, filled).select("id", "detector", "ecdf"))
@@ -91,31 +93,31 @@ class Calibration:
 
 
 def tail_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Calibration(spark, data_dir)
+    c = Calibration(score_long(spark, data_dir))
     return c.probs.select("id", "split", "detector", "q", "prob")
 
 
 def calibrate_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Calibration(spark, data_dir).search()
+    return Calibration(score_long(spark, data_dir)).search()
 
 
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Calibration(spark, data_dir).calibrated().select("id", "split", "detector", "p")
+    return Calibration(score_long(spark, data_dir)).calibrated().select("id", "split", "detector", "p")
 
 
-def _wide(long: DataFrame, value: str) -> DataFrame:
-    return (long.groupBy("id", "split", "target").pivot("detector", list(DETECTORS))
+def _wide(long: DataFrame, value: str, detectors=DETECTORS) -> DataFrame:
+    return (long.groupBy("id", "split", "target").pivot("detector", list(detectors))
             .agg(F.first(value)))
 
 
 def calibrated_wide(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calibration]:
-    c = Calibration(spark, data_dir)
+    c = Calibration(score_long(spark, data_dir))
     return materialize(_wide(c.calibrated(), "p")), c
 
 
 def invcov_weights(c: Calibration) -> list[float]:
-    train = _wide(c.ranked.where(F.col("split") == "train").join(c.ecdf, ["id", "detector"]), "ecdf")
-    return [float(w) for w in fu.invcov_weights(fu.sample_covariance(train, list(DETECTORS)))]
+    train = _wide(c.ranked.where(F.col("split") == "train").join(c.ecdf, ["id", "detector"]), "ecdf", c.detectors)
+    return [float(w) for w in fu.invcov_weights(fu.sample_covariance(train, c.detectors))]
 
 
 def fuse_invcov(spark: SparkSession, data_dir: str) -> DataFrame:
