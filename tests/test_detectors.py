@@ -42,3 +42,16 @@ def test_gaussian_matrices_are_seeded_with_variance_one_over_m():
     a = dt.gaussian_matrices(200, 50, 2, seed=3)
     assert np.array_equal(a, dt.gaussian_matrices(200, 50, 2, seed=3))
     assert abs(a.var() - 1 / 50) < 0.002
+
+
+def test_robust_covariance_resists_contamination(spark):
+    from ledgerlens.plans.neighbors import robust_covariance_fit
+    rng = np.random.default_rng(4)
+    clean = rng.normal(size=(450, 3))
+    outliers = rng.normal(10, 0.5, size=(50, 3))  # a tenth of the rows, planted far from the rest
+    x = np.vstack([clean, outliers])
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]]) for i in range(len(x))], "id long, v array<double>")
+    mu, cov = robust_covariance_fit(df, 3, support=0.8)
+    assert np.abs(mu).max() < 0.3
+    assert np.abs(x.mean(axis=0)).max() > 0.8
+    assert np.allclose(np.diag(cov), 1.0, atol=0.35)
