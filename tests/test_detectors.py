@@ -55,3 +55,20 @@ def test_robust_covariance_resists_contamination(spark):
     assert np.abs(mu).max() < 0.3
     assert np.abs(x.mean(axis=0)).max() > 0.8
     assert np.allclose(np.diag(cov), 1.0, atol=0.35)
+
+
+def test_autoencoder_learns_and_flags_off_manifold_rows(spark):
+    from ledgerlens.plans import autoencoder as ae
+    rng = np.random.default_rng(8)
+    z = rng.normal(size=(800, 2))
+    mix = rng.normal(size=(2, 12))
+    normal = z @ mix  # rows on a two-dimensional plane inside twelve dimensions
+    planted = rng.normal(0, 3, size=(10, 12))  # ten rows off that plane, planted for the test
+    x = np.vstack([normal, planted])
+    split = ["train"] * 700 + ["valid"] * 110
+    table = _features(spark, x, split)
+    weights, history = ae.fit_autoencoder(table.where("split = 'train'"), 12, epochs=8, batch=64, lr=3e-3)
+    assert history[-1]["loss"] < history[0]["loss"]
+    assert history[-1]["held_out_loss"] is not None
+    err = ae.reconstruction_errors(table, weights).toPandas().set_index("id")["score"]
+    assert err.loc[800:].median() > err.loc[700:799].quantile(0.9)
