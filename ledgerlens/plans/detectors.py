@@ -366,3 +366,86 @@ def isolation_forest(spark: SparkSession, data_dir: str, trees: int = 100, sampl
     fs = feature_set(spark, data_dir)
     forest, psi = fit_isolation_forest(fs.table.where(F.col("split") == "train"), "features", trees, sample)
     return isolation_scores(fs.table, "features", forest, psi)
+
+
+# ---- one-class SVM (Nystroem features, distributed primal fit) ------------------------------
+
+def nystroem_map(landmarks: np.ndarray, gamma: float, floor: float = 1e-10):
+    """Feature map ``x -> K(x, L) K_LL^(-1/2)`` of the RBF kernel over the landmarks."""
+    def rbf(a, b):
+        sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T
+        return np.exp(-gamma * np.maximum(sq, 0.0))
+    vals, vecs = np.linalg.eigh(rbf(landmarks, landmarks))
+    vals = np.maximum(vals, floor)
+    norm = vecs / np.sqrt(vals)
+
+    def phi(x: np.ndarray) -> np.ndarray:
+        return rbf(x, landmarks) @ norm
+    return phi
+
+
+def fit_one_class_svm(train: DataFrame, vec: str, nu: float = 0.03, landmarks: int = 256,
+                      steps: int = 60, seed: int = SEED):
+    """Primal one-class SVM on Nystroem features by full-batch subgradient steps.
+
+    Each step is one Spark job: every partition returns the sum of the
+    feature rows under the margin and their count; the driver updates the
+    weights (landmark-sized). The offset is then the ``nu`` quantile of the
+    train decision values. ``gamma = 1 / (d * var)`` over all train entries.
+    """
+    from ..operators.ordering import exact_quantiles
+    d = len(train.select(vec).first()[vec])
+    mom = train.select(F.explode(vec).alias("x")).agg(F.var_pop("x").alias("v")).first()["v"] or 1.0
+    gamma = 1.0 / (d * mom) if mom > 0 else 1.0 / d
+    picks = (train.select("id", vec, F.xxhash64("id", F.lit(seed)).alias("_h"))
+             .orderBy("_h", "id").limit(landmarks).collect())
+    phi = nystroem_map(np.array([r[vec] for r in picks], dtype=float), gamma)
+    m = len(picks)
+    n = train.count()
+    w, rho = np.zeros(m), 0.0
+
+    def step_fn(w_now, rho_now):
+        def run(batches):
+            s, c = np.zeros(m), 0
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                f = phi(np.stack(pdf[vec].to_numpy()).astype(float))
+                under = f @ w_now < rho_now
+                s += f[under].sum(axis=0)
+                c += int(under.sum())
+            yield pd.DataFrame({"s": [s.tolist()], "c": [c]})
+        return run
+    rows = materialize(train.select(vec))
+    for t in range(1, steps + 1):
+        parts = rows.mapInPandas(step_fn(w, rho), "s array<double>, c long").collect()
+        s = np.sum([np.asarray(p["s"]) for p in parts], axis=0)
+        c = sum(p["c"] for p in parts)
+        eta = 1.0 / np.sqrt(t)
+        w = w - eta * (w - s / (nu * n))
+        rho = rho - eta * (-1.0 + c / (nu * n))
+
+    def decision(x: np.ndarray) -> np.ndarray:
+        return phi(x) @ w
+    dec = _decision_table(train.select("id", "split", vec), vec, decision)
+    rho = exact_quantiles(dec, [], "score", [nu], "offset").first()["offset"]
+    return decision, float(rho)
+
+
+def _decision_table(table: DataFrame, vec: str, decision) -> DataFrame:
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = pdf[["id", "split"]].copy()
+            out["score"] = decision(np.stack(pdf[vec].to_numpy()).astype(float))
+            yield out
+    return table.select("id", "split", vec).mapInPandas(run, "id long, split string, score double")
+
+
+def one_class_svm(spark: SparkSession, data_dir: str, nu: float = 0.03, landmarks: int = 256,
+                  components: int = 80) -> DataFrame:
+    """``id, split, score``: negated decision value (offset minus kernel score) of every loan."""
+    emb, _ = embed(feature_set(spark, data_dir), components)
+    decision, rho = fit_one_class_svm(emb.where(F.col("split") == "train"), "v", nu, landmarks)
+    return _decision_table(emb, "v", decision).select("id", "split", (F.lit(rho) - F.col("score")).alias("score"))

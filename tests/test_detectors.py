@@ -72,3 +72,15 @@ def test_autoencoder_learns_and_flags_off_manifold_rows(spark):
     assert history[-1]["held_out_loss"] is not None
     err = ae.reconstruction_errors(table, weights).toPandas().set_index("id")["score"]
     assert err.loc[800:].median() > err.loc[700:799].quantile(0.9)
+
+
+def test_one_class_svm_flags_planted_outliers(spark):
+    rng = np.random.default_rng(12)
+    x = np.vstack([rng.normal(size=(500, 4)), rng.normal(6, 0.5, size=(8, 4))])  # eight planted outliers
+    split = ["train"] * 400 + ["valid"] * 108
+    rows = [(i, split[i], [float(v) for v in x[i]]) for i in range(len(x))]
+    table = spark.createDataFrame(rows, "id long, split string, v array<double>")
+    decision, rho = dt.fit_one_class_svm(table.where("split = 'train'"), "v", nu=0.05, landmarks=64, steps=30)
+    score = rho - decision(x)
+    assert np.mean(score[:400] > 0) <= 0.08
+    assert score[500:].min() > np.quantile(score[400:500], 0.9)
