@@ -427,12 +427,12 @@ def fit_one_class_svm(train: DataFrame, vec: str, nu: float = 0.03, landmarks: i
 
     def decision(x: np.ndarray) -> np.ndarray:
         return phi(x) @ w
-    dec = _decision_table(train.select("id", "split", vec), vec, decision)
+    dec = decision_table(train.select("id", "split", vec), vec, decision)
     rho = exact_quantiles(dec, [], "score", [nu], "offset").first()["offset"]
     return decision, float(rho)
 
 
-def _decision_table(table: DataFrame, vec: str, decision) -> DataFrame:
+def decision_table(table: DataFrame, vec: str, decision) -> DataFrame:
     def run(batches):
         for pdf in batches:
             if pdf.empty:
@@ -448,4 +448,4 @@ def one_class_svm(spark: SparkSession, data_dir: str, nu: float = 0.03, landmark
     """``id, split, score``: negated decision value (offset minus kernel score) of every loan."""
     emb, _ = embed(feature_set(spark, data_dir), components)
     decision, rho = fit_one_class_svm(emb.where(F.col("split") == "train"), "v", nu, landmarks)
-    return _decision_table(emb, "v", decision).select("id", "split", (F.lit(rho) - F.col("score")).alias("score"))
+    return decision_table(emb, "v", decision).select("id", "split", (F.lit(rho) - F.col("score")).alias("score"))
