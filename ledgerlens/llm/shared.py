@@ -86,6 +86,9 @@ class HashArrays:
             self.open[number] = keys is not None and len(keys) and (keys, *(load_array(self.folder, f"{x}-{number}") for x in self.fields))
         return self.open[number] or None
 
+    def contains(self, keys: np.ndarray) -> np.ndarray:
+        return HashArrays(self.folder, self.bits, ("key",)).lookup(keys)[0] > 0
+
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
         """One float64 array per field; absent keys have 0."""
         asked, back = np.unique(keys, return_inverse=True)
