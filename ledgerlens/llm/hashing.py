@@ -76,6 +76,8 @@ class SpanHasher:
         self.values, self.size = values, 0
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if not len(starts):
+            return np.zeros(0, np.uint64)
         if len(data) > self.size:
             self.size = max(len(data), BLOCK_BYTES)
             steps = np.full(self.size, BASE, np.uint64)
@@ -85,5 +87,4 @@ class SpanHasher:
             self.inverse = np.cumprod(steps, dtype=np.uint64)
         running = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.values[data] * self.powers[:len(data)], out=running[1:])
-        first = np.minimum(starts, max(len(data) - 1, 0))
-        return mix((running[ends] - running[starts]) * self.inverse[first]) if len(starts) else np.zeros(0, np.uint64)
+        return mix((running[ends] - running[starts]) * self.inverse[starts])

@@ -108,13 +108,33 @@ def postings(sets: DataFrame) -> DataFrame:
     return sets.select("id", "signature").mapInArrow(post, "key long, id long")
 
 
+def write_ids(rows: DataFrame, fields: tuple[str, ...] = ()) -> HashArrays:
+    """Write rows with an id to hash arrays keyed by it."""
+    spark = rows.sparkSession
+    bits, folder = shard_bits(rows.count()), array_folder(spark, "id-arrays")
+
+    def save(group: pa.Table) -> pa.Table:
+        ids = group.column("id").to_numpy()
+        HashArrays.save_shard(folder, group.column("shard")[0].as_py(), id_hashes(ids), **{x: group.column(x).to_numpy() for x in fields})
+        return pa.table({"n": pa.array([len(ids)], pa.int64())})
+
+    # The shard comes from the same bits of the mixed id that a lookup uses.
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(id_hashes(batch.column(0).to_numpy()).view(np.int64))], [*batch.schema.names, "h"])
+
+    schema = ", ".join(f"{x} long" for x in ("id", *fields, "h"))
+    hashed = rows.select("id", *fields).mapInArrow(number, schema).withColumn("shard", shard_of(F.col("h"), bits))
+    hashed.groupBy("shard").applyInArrow(save, "n long").agg(F.sum("n")).collect()
+    return HashArrays(folder, bits, fields)
+
+
 class SetStore:
     """Signatures and full shingle sets of chosen documents, in mapped arrays."""
 
     def __init__(self, docs: DataFrame, ids: DataFrame, words: int) -> None:
-        spark = docs.sparkSession
-        self.folder, self.places = array_folder(spark, "shingle-sets"), None
-        wanted = self._index(ids.select("id"), ())
+        self.folder = array_folder(docs.sparkSession, "shingle-sets")
+        wanted = write_ids(ids.select("id"))
         folder = self.folder
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,27 +159,7 @@ class SetStore:
                 yield flush()
 
         written = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(write, "id long, part long, number long, start long, size long")
-        self.places = self._index(stage(written, "set-places"), ("part", "number", "start", "size"))
-
-    def _index(self, rows: DataFrame, fields: tuple[str, ...]) -> HashArrays:
-        """Write rows with an id to hash arrays keyed by it."""
-        spark = rows.sparkSession
-        bits, folder = shard_bits(rows.count()), array_folder(spark, "id-arrays")
-
-        def save(group: pa.Table) -> pa.Table:
-            ids = group.column("id").to_numpy()
-            HashArrays.save_shard(folder, group.column("shard")[0].as_py(), id_hashes(ids), **{x: group.column(x).to_numpy() for x in fields})
-            return pa.table({"n": pa.array([len(ids)], pa.int64())})
-
-        # The shard comes from the same bits of the mixed id that a lookup uses.
-        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(id_hashes(batch.column(0).to_numpy()).view(np.int64))], [*batch.schema.names, "h"])
-
-        schema = ", ".join(f"{x} long" for x in ("id", *fields, "h"))
-        hashed = rows.select("id", *fields).mapInArrow(number, schema).withColumn("shard", shard_of(F.col("h"), bits))
-        hashed.groupBy("shard").applyInArrow(save, "n long").agg(F.sum("n")).collect()
-        return HashArrays(folder, bits, fields)
+        self.places = write_ids(stage(written, "set-places"), ("part", "number", "start", "size"))
 
     def links(self, pairs: DataFrame, percent: int) -> DataFrame:
         """The pairs (a, b) whose signatures agree in MATCHES places and whose sets are similar enough."""
@@ -241,3 +241,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table on shingles of two words."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=2)
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with the smallest doc_id of their group, with all their columns.
+
+    Rows without doc_id stay. Which documents go is looked up in mapped arrays, so
+    the texts are not shuffled.
+    """
+    groups = near_duplicates(docs.select("doc_id", "text"), words, percent)
+    dropped = write_ids(stage(groups.where("not kept").select(F.col("doc_id").alias("id")).distinct(), "dropped-documents"))
+    place = docs.columns.index("doc_id")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(place)
+            gone = dropped.contains(id_hashes(ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)))
+            yield batch.filter(pa.array(~gone | ids.is_null().to_numpy(zero_copy_only=False)))
+
+    return docs.mapInArrow(keep, docs.schema)
