@@ -70,9 +70,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tup
 class SpanHasher:
     """Hashes spans of byte arrays; keeps its tables of powers between calls."""
 
-    def __init__(self) -> None:
+    def __init__(self, fold: bool = True) -> None:
         values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-        values[65:91] = values[97:123]
+        if fold:
+            values[65:91] = values[97:123]
         self.values, self.size = values, 0
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

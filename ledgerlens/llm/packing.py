@@ -21,62 +21,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.hashing import SPACE, SpanHasher, text_blocks, word_spans
 from ledgerlens.llm.shared import stage
 
 CAPACITY = 2048
 #: Rows of one length that are ranked in one group.
 RANK_ROWS = 50_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordTokens:
     """Token ids of texts for a tokenizer that never joins words across a space.
 
-    Ids of words are kept between texts. A word of letters shares them with its lower
-    case and takes a final full stop or comma apart, as the tokenizer itself does.
+    Ids of words are kept between texts, by the word's hash. A word of letters shares
+    them with its lower case and takes a final full stop or comma apart, as the
+    tokenizer itself does.
     """
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
+        self.tokenizer, self.hasher = Tokenizer.from_str(tokenizer), SpanHasher(fold=False)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.places, self.stems, self.used = {}, {}, 0
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(1 << 16, np.uint32)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, hashes: list[int], words: list[str]) -> None:
         """Add the ids of new words; those of letters only are encoded many at a time."""
-        known, derived, letters, others = self.known, [], set(), []
+        stems, derived, letters, others = self.stems, [], set(), []
         for word in words:
             stem = word[:-1] if word[-1:] in (".", ",") else word
             lower = stem.lower()
             # Some letters turn into a letter and a mark, which the tokenizer parts; a sigma depends on its place.
             if stem.isalpha() and "Σ" not in stem and (lower.isascii() or normalize("NFC", lower).isalpha()):
-                derived.append((word, lower, word[len(stem):]))
-                if lower not in known:
+                derived.append((lower, word[len(stem):]))
+                if lower not in stems:
                     letters.add(lower)
             else:
+                derived.append((word, None))
                 others.append(word)
         ordered = sorted(letters)
         for low in range(0, len(ordered), 256):
             part = ordered[low:low + 256]
-            ids = np.array(self.encode([" ".join(part)])[0])
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            known.update(zip(part, map(tuple, np.split(ids, stops[:-1])), strict=True))
-        known.update(zip(others, map(tuple, self.encode(others)), strict=True))
-        marks = dict(zip((".", ",", ""), map(tuple, self.encode([".", ",", ""])), strict=True))
-        known.update((word, known[lower] + marks[mark]) for word, lower, mark in derived)
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if new := set().union(*split).difference(self.known):
-            self.learn(new)
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32) for words in split]
+            ids = self.encode([" ".join(part)])[0]
+            stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            stems.update((word, ids[a:b]) for word, a, b in zip(part, [0, *stops], stops, strict=False))
+        whole = dict(zip(others, self.encode(others), strict=True))
+        marks = dict(zip((".", ",", ""), self.encode([".", ",", ""]), strict=True))
+        found = [whole[word] if mark is None else stems[word] + marks[mark] if mark else stems[word] for word, mark in derived]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.places.update(zip(hashes, range(len(self.places), len(self.places) + len(hashes)), strict=True))
+        self.starts = np.concatenate((self.starts, self.used + np.cumsum(sizes)))
+        self.used += len(ids)
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a run, and each text's range of them."""
+        starts, ends, ranges = word_spans(data, offsets, ~SPACE)
+        hashes, first, back = np.unique(self.hasher(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.places) > CACHED_WORDS:
+            self.forget()
+        hashes = hashes.tolist()
+        new = [k for k, known in enumerate(map(self.places.__contains__, hashes)) if not known]
+        if new:
+            raw = data.tobytes()
+            self.learn([hashes[k] for k in new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
+        place = np.fromiter(map(self.places.__getitem__, hashes), np.int64, len(hashes))[back]
+        begin, sizes = self.starts[place], self.starts[place + 1] - self.starts[place]
+        stops = np.concatenate(([0], np.cumsum(sizes)))
+        return self.ids[np.arange(stops[-1]) + np.repeat(begin - stops[:-1], sizes)], stops[ranges]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -90,19 +114,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer)
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
+            for first, data, offsets in text_blocks(batch.column(1)):
                 rows, starts, lengths, ids = [], [], [], []
-                for row, made in enumerate(tokens(part.column(1).fill_null("").to_pylist())):
-                    made = np.append(made, np.uint32(0)).astype("<u4")
+                found, ranges = tokens(data, offsets)
+                for row, (a, b) in enumerate(zip(ranges[:-1].tolist(), ranges[1:].tolist(), strict=True)):
+                    made = np.append(found[a:b], np.uint32(0)).astype("<u4")
                     for start in range(0, len(made), capacity):
                         piece = made[start:start + capacity]
-                        rows.append(row)
+                        rows.append(first + row)
                         starts.append(start)
                         lengths.append(len(piece))
                         ids.append(piece.tobytes())
                 starts = np.array(starts, np.int64)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pa.array((starts // capacity).astype(np.int32)), pa.array(starts), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array((starts // capacity).astype(np.int32)), pa.array(starts), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
 
     chosen = docs.select("doc_id", docs["text"].cast("string").alias("text"))
     return chosen.mapInArrow(cut, f"doc_id {dict(docs.dtypes)['doc_id']}, piece int, start long, length long, ids binary")

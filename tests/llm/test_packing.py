@@ -5,9 +5,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerlens.llm.hashing import text_blocks
 from ledgerlens.llm.packing import WordTokens, best_fit_plan, pack_documents, packed_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -75,9 +77,11 @@ def test_word_ids_match_the_tokenizer():
     from tokenizers import Tokenizer
 
     chance, tokenizer, own = random.Random(1), Tokenizer.from_file(FILE), WordTokens(open(FILE).read())
-    for _ in range(400):
-        text = "".join(chance.choice("aAbBsStT 'éÉ.,;1ß\ńİΣ漢<|>") for _ in range(60))
-        assert own([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(chance.choice("aAbBsStT 'éÉ.,;1ß\ńİΣ漢<|>") for _ in range(60)) for _ in range(400)]
+    for _ in range(2):
+        for _, data, offsets in text_blocks(pa.array(texts)):
+            ids, ranges = own(data, offsets)
+        assert [ids[a:b].tolist() for a, b in zip(ranges[:-1], ranges[1:], strict=True)] == [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_documents_table(spark, data_root):
