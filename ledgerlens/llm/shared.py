@@ -70,8 +70,8 @@ def shard_of(key: Column, bits: int) -> Column:
 class HashArrays:
     """Looks up values by hash in the shards that ``save_shard`` wrote."""
 
-    def __init__(self, folder: str, bits: int, fields: tuple[str, ...]) -> None:
-        self.folder, self.bits, self.fields, self.open = folder, bits, fields, {}
+    def __init__(self, folder: str, bits: int, fields: tuple[str, ...], keys: str = "key") -> None:
+        self.folder, self.bits, self.fields, self.keys, self.open = folder, bits, fields, keys, {}
 
     @staticmethod
     def save_shard(folder: str, shard: int, keys: np.ndarray, **values: np.ndarray) -> None:
@@ -82,12 +82,15 @@ class HashArrays:
 
     def shard(self, number: int) -> tuple[np.ndarray, ...] | None:
         if number not in self.open:
-            keys = load_array(self.folder, f"key-{number}")
+            keys = load_array(self.folder, f"{self.keys}-{number}")
             self.open[number] = keys is not None and len(keys) and (keys, *(load_array(self.folder, f"{x}-{number}") for x in self.fields))
         return self.open[number] or None
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
-        return HashArrays(self.folder, self.bits, ("key",)).lookup(keys)[0] > 0
+        """Which of the hashes, none of them 0, are there."""
+        if self.fields != (self.keys,):
+            return HashArrays(self.folder, self.bits, (self.keys,), self.keys).contains(keys)
+        return self.lookup(keys)[0] > 0
 
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
         """One float64 array per field; absent keys have 0."""
