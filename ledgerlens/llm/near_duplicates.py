@@ -3,10 +3,10 @@
 Documents with equal shingle sets count as one. Each remaining set is posted under
 its rarest coordinate-value pairs only: two signatures that agree in MATCHES places
 must share one of those (prefix filter), and pairs that a list of common values would
-add are skipped. In each list every set is first compared with one hub. The sets that
-this leaves in different components are then compared across them, so that a large
-group costs little and no link is lost. Signatures filter the pairs and the full sets
-confirm them.
+add are skipped. In each list every set is first compared with one hub. Sets around a
+hub that this leaves in different components are then compared across them, so that a
+large group costs little and no link is lost. Signatures filter these pairs and the
+full sets confirm them.
 """
 
 from __future__ import annotations
@@ -161,8 +161,11 @@ class SetStore:
         written = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(write, "id long, part long, number long, start long, size long")
         self.places = write_ids(stage(written, "set-places"), ("part", "number", "start", "size"))
 
-    def links(self, pairs: DataFrame, percent: int) -> DataFrame:
-        """The pairs (a, b) whose signatures agree in MATCHES places and whose sets are similar enough."""
+    def compare(self, pairs: DataFrame, percent: int, matches: int = 0) -> DataFrame:
+        """(a, b, distance, linked): Jaccard distance of the pairs' full sets, and whether it is small enough.
+
+        Pairs whose signatures agree in fewer than ``matches`` places are left out.
+        """
         folder, places = self.folder, self.places
 
         def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,18 +184,20 @@ class SetStore:
             head = COORDINATES // 2
             for batch in batches:
                 a, b = (records(batch.column(k).to_numpy()) for k in (0, 1))
-                keep = []
+                keep, distances, linked = [], [], []
                 for row in range(batch.num_rows):
                     x, y = a(row), b(row)
-                    if np.count_nonzero(x[:head].view(np.uint32) == y[:head].view(np.uint32)) < MATCHES:
+                    if np.count_nonzero(x[:head].view(np.uint32) == y[:head].view(np.uint32)) < matches:
                         continue
                     both = np.sort(np.concatenate((x[head:], y[head:])))
                     shared = np.count_nonzero(both[1:] == both[:-1])
-                    if 100 * shared >= percent * (len(both) - shared):
-                        keep.append(row)
-                yield batch.take(pa.array(keep, pa.int64()))
+                    keep.append(row)
+                    distances.append(1 - shared / (len(both) - shared))
+                    linked.append(bool(100 * shared >= percent * (len(both) - shared)))
+                ends = batch.take(pa.array(keep, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*ends.columns, pa.array(distances, pa.float64()), pa.array(linked, pa.bool_())], ["a", "b", "distance", "linked"])
 
-        return pairs.select("a", "b").mapInArrow(confirm, "a long, b long")
+        return pairs.select("a", "b").mapInArrow(confirm, "a long, b long, distance double, linked boolean")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,20 +221,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = stage(lists.join(hubs, "key"), "shared-postings")
     pairs = stage(shared.where("a <> id").select("a", F.col("id").alias("b")).distinct(), "hub-pairs")
     store = SetStore(docs, shared.select("id").distinct(), words)
-    links = stage(store.links(pairs, percent), "hub-links")
-
-    # Lists that still hold several components: compare the sets outside the list's largest with all others.
-    labels = components(links)
-    known = shared.select("key", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    known = stage(known, "labelled-postings")
-    sizes = known.groupBy("key", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1").select("key", F.col("most.component").alias("main"))
-    apart = known.join(largest, "key")
-    few = apart.where("component <> main").select("key", F.col("id").alias("a"), F.col("component").alias("own"))
-    across = few.join(apart, "key").where("component <> own and (component = main or a < id)")
-    tried = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    rest = across.select("a", F.col("id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    labels = components(links.unionByName(store.links(rest, percent)))
+    compared = stage(store.compare(pairs, percent), "compared-pairs")
+    links = compared.where("linked").select("a", "b")
+
+    # A hub's group may still hold several components: compare the sets outside the largest with all others.
+    # Distances obey the triangle inequality, so sets at too different distances from the hub can't be linked.
+    around = compared.select("a", F.col("b").alias("id"), "distance").unionByName(compared.select("a", F.col("a").alias("id"), F.lit(0.0).alias("distance")).distinct())
+    known = stage(around.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")), "labelled-sets")
+    sizes = known.groupBy("a", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("a").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1").select("a", F.col("most.component").alias("main"))
+    apart = known.join(largest, "a")
+    few = apart.where("component <> main").select("a", F.col("id").alias("b"), F.col("component").alias("own"), F.col("distance").alias("far"))
+    across = few.join(apart, "a").where((F.col("component") != F.col("own")) & (F.abs(F.col("distance") - F.col("far")) <= 1.000001 - percent / 100) & ((F.col("component") == F.col("main")) | (F.col("b") < F.col("id"))))
+    rest = store.compare(across.select(F.col("id").alias("a"), "b").distinct(), percent, MATCHES)
+    labels = components(links.unionByName(rest.where("linked").select("a", "b")))
 
     members = linked.select("doc_id", *alike).distinct().join(sets.select(*alike, "id"), alike)
     groups = members.join(labels, "id", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("component_id"))
