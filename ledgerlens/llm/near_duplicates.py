@@ -161,10 +161,10 @@ class SetStore:
         written = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(write, "id long, part long, number long, start long, size long")
         self.places = write_ids(stage(written, "set-places"), ("part", "number", "start", "size"))
 
-    def compare(self, pairs: DataFrame, percent: int, matches: int = 0) -> DataFrame:
+    def compare(self, pairs: DataFrame, percent: int, links_only: bool = False) -> DataFrame:
         """(a, b, distance, linked): Jaccard distance of the pairs' full sets, and whether it is small enough.
 
-        Pairs whose signatures agree in fewer than ``matches`` places are left out.
+        With ``links_only``, signatures filter the pairs and only linked ones are returned.
         """
         folder, places = self.folder, self.places
 
@@ -187,13 +187,15 @@ class SetStore:
                 keep, distances, linked = [], [], []
                 for row in range(batch.num_rows):
                     x, y = a(row), b(row)
-                    if np.count_nonzero(x[:head].view(np.uint32) == y[:head].view(np.uint32)) < matches:
+                    if links_only and np.count_nonzero(x[:head].view(np.uint32) == y[:head].view(np.uint32)) < MATCHES:
                         continue
                     both = np.sort(np.concatenate((x[head:], y[head:])))
                     shared = np.count_nonzero(both[1:] == both[:-1])
-                    keep.append(row)
-                    distances.append(1 - shared / (len(both) - shared))
-                    linked.append(bool(100 * shared >= percent * (len(both) - shared)))
+                    alike = bool(100 * shared >= percent * (len(both) - shared))
+                    if alike or not links_only:
+                        keep.append(row)
+                        distances.append(1 - shared / (len(both) - shared))
+                        linked.append(alike)
                 ends = batch.take(pa.array(keep, pa.int64()))
                 yield pa.RecordBatch.from_arrays([*ends.columns, pa.array(distances, pa.float64()), pa.array(linked, pa.bool_())], ["a", "b", "distance", "linked"])
 
@@ -233,8 +235,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     apart = known.join(largest, "a")
     few = apart.where("component <> main").select("a", F.col("id").alias("b"), F.col("component").alias("own"), F.col("distance").alias("far"))
     across = few.join(apart, "a").where((F.col("component") != F.col("own")) & (F.abs(F.col("distance") - F.col("far")) <= 1.000001 - percent / 100) & ((F.col("component") == F.col("main")) | (F.col("b") < F.col("id"))))
-    rest = store.compare(across.select(F.col("id").alias("a"), "b").distinct(), percent, MATCHES)
-    labels = components(links.unionByName(rest.where("linked").select("a", "b")))
+    rest = store.compare(across.select(F.col("id").alias("a"), "b").distinct(), percent, links_only=True)
+    labels = components(links.unionByName(rest.select("a", "b")))
 
     members = linked.select("doc_id", *alike).distinct().join(sets.select(*alike, "id"), alike)
     groups = members.join(labels, "id", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("component_id"))
