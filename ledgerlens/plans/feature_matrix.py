@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ..functions.panel import static_numeric_columns, string_columns
 from ..operators import amortization as am
 from ..operators import cleaning as cl
-from ..operators import linalg as la
 from ..operators import panel as pn
 from ..operators.scaling import ScalingState
 from ..session import materialize
@@ -98,34 +97,48 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_set(spark, data_dir).table
 
 
-def gram_moments(df: DataFrame, vec: str, d: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Mean and sample covariance of an array column from per-partition NumPy partial sums."""
+def principal_axes(df: DataFrame, vec: str, d: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mean, variances (largest first) and axes (columns) of an array column's principal components.
+
+    Each partition reduces its centred rows to a d x d triangle by QR steps, and Spark
+    merges the triangles in groups, so only the last one reaches the driver. Without a
+    Gram matrix, columns of very different scales keep their precision.
+    """
+    sums = df.select(F.posexplode(vec).alias("k", "x")).groupBy("k").agg(F.avg("x").alias("m"), F.count("*").alias("n")).collect()
+    mu, n = np.zeros(d), max((r["n"] for r in sums), default=0)
+    for r in sums:
+        mu[r["k"]] = r["m"]
+
+    def triangle(blocks):
+        done = np.zeros((0, d))
+        for block in blocks:
+            done = np.linalg.qr(np.vstack((done, block)), mode="r")
+        return done
+
     def partial(batches):
         import pandas as pd
-        n, s, ss = 0, np.zeros(d), np.zeros((d, d))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf[vec].to_numpy()).astype(float)
-            n += x.shape[0]
-            s += x.sum(axis=0)
-            ss += x.T @ x
-        yield pd.DataFrame({"n": [n], "s": [s.tolist()], "ss": [ss.ravel().tolist()]})
-    rows = df.select(vec).mapInPandas(partial, "n long, s array<double>, ss array<double>").collect()
-    n = sum(r["n"] for r in rows)
-    s = np.sum([np.array(r["s"]) for r in rows if r["n"]], axis=0)
-    ss = np.sum([np.array(r["ss"]).reshape(d, d) for r in rows if r["n"]], axis=0)
-    mu = s / max(n, 1)
-    cov = (ss - n * np.outer(mu, mu)) / max(n - 1, 1)
-    return mu, cov, n
+        done = triangle(np.stack(p[vec].to_numpy()).astype(float) - mu for p in batches if len(p))
+        yield pd.DataFrame({"r": [done.ravel().tolist()]})
+
+    def merge(pdf):
+        import pandas as pd
+        return pd.DataFrame({"r": [triangle(np.array(r, dtype=float).reshape(-1, d) for r in pdf["r"]).ravel().tolist()]})
+
+    parts = materialize(df.select(vec).mapInPandas(partial, "r array<double>"))
+    while (count := parts.count()) > 1:
+        groups = -(-count // 16)
+        parts = materialize(parts.withColumn("g", F.pmod(F.xxhash64("r"), F.lit(groups))).groupBy("g").applyInPandas(merge, "r array<double>"))
+    rows = parts.collect()
+    last = np.array(rows[0]["r"], dtype=float).reshape(-1, d) if rows else np.zeros((0, d))
+    _, scale, axes = np.linalg.svd(np.vstack((last, np.zeros((max(d - len(last), 0), d)))))
+    return mu, scale**2 / max(n - 1, 1), axes.T
 
 
 def embed(fs: FeatureSet, components: int = 80) -> tuple[DataFrame, dict]:
     """Centre on the train mean and project onto the top train principal components."""
     d = len(fs.names)
     train = fs.table.where(F.col("split") == "train")
-    mu, cov, _ = gram_moments(train, "features", d)
-    vals, vecs = la.top_components(cov)
+    mu, vals, vecs = principal_axes(train, "features", d)
     c = min(components, d)
     basis = vecs[:, :c]
 

@@ -41,8 +41,8 @@ def ingest_loans(spark: SparkSession, data_dir: str, out_dir: str, declared: Str
     declared = declared or spark.read.parquet(table_path(data_dir, TABLE_OF_SPLIT["train"])).schema
     parts = []
     for s in SPLITS:
-        df = spark.read.schema(declared if s != "test" else StructType(
-            [f for f in declared.fields if f.name != "target"])).parquet(table_path(data_dir, TABLE_OF_SPLIT[s]))
+        # No schema is given to the reader: the check must see the one that the file was stored with.
+        df = spark.read.parquet(table_path(data_dir, TABLE_OF_SPLIT[s]))
         check_schema(df, declared, s)
         df = _nan_to_null(df)
         if "target" not in df.columns:

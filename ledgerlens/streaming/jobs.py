@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean
@@ -34,8 +34,14 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files: int) -> Data
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+def utc_day(column: str) -> Column:
+    """Calendar date in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86400).cast("int"))
+
+
 def _sink_ids(spark: SparkSession, sink: str) -> DataFrame | None:
-    return spark.read.parquet(sink).select("id") if _fs_exists(spark, sink) else None
+    # With the schema given, a sink that holds no finished file yet (a first write was cut off) reads as empty.
+    return spark.read.schema("id long").parquet(sink) if _fs_exists(spark, sink) else None
 
 
 def score_new_loans(spark: SparkSession, data_dir: str, test_dir: str, out_dir: str,
@@ -68,7 +74,7 @@ def monitor_scores(spark: SparkSession, feed_dir: str, out_dir: str, max_files_p
     stream = _file_stream(spark, feed_dir, schema, max_files_per_trigger)
     amort = clean("amort")
     daily = (stream.dropDuplicates(["loan_id"])
-             .groupBy(F.to_date("scored_at").alias("day"), "split")
+             .groupBy(utc_day("scored_at").alias("day"), "split")
              .agg(F.count(F.lit(1)).alias("rows"), F.sum(amort).alias("_sum"),
                   F.count(amort).alias("_n"), F.count_if(amort.isNull()).alias("amort_missing")))
 
