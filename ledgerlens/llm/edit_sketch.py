@@ -11,6 +11,7 @@ as bands for finding similar texts, which are then compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,21 +32,23 @@ PERIOD = 1 << 12
 LEAST = 64
 BLOCK_CHARS = 1 << 21
 BANDS, BAND_SYMBOLS = 24, 8
+#: Independent walks in the search for similar texts; after an edit, one walk may fall into step late.
+WALKS = 6
 LOWEST_ID = -(1 << 63)
 
 
-def walk_steps() -> np.ndarray:
+def walk_steps(walk: int) -> np.ndarray:
     """How often a character of each class is repeated from each place of the output (mean 2)."""
-    chance = mix(np.arange(16 * PERIOD, dtype=np.uint64) + np.uint64(1 << 40)).reshape(16, PERIOD)
+    chance = mix(np.arange(16 * PERIOD, dtype=np.uint64) + np.uint64((1 + walk) << 40)).reshape(16, PERIOD)
     return np.minimum(np.log2(2.0**64 / (chance.astype(float) + 1)).astype(np.int64) + 1, 16)
 
 
-def fingerprints(texts: list[str]) -> list[str]:
+def fingerprints(texts: list[str], walk: int = 0) -> list[str]:
     """A scale of two digits, and the symbols sampled at it and at the next scale.
 
     Scales double, so texts whose lengths differ a little have one in common.
     """
-    steps = walk_steps()
+    steps = walk_steps(walk)
     places = np.sort(mix(np.arange(SAMPLES, dtype=np.uint64)).astype(float) / 2.0**64)
     kinds = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     kinds = (mix(kinds.astype(np.uint64) + np.uint64(7)) & np.uint64(15)).astype(np.int64)
@@ -81,13 +84,13 @@ def likeness(a: str, b: str) -> float:
     return float(((x == y) & used).sum() / max(used.sum(), 1))
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, walk: int = 0) -> DataFrame:
     """doc_id, n_chars and fingerprint per row; a NULL text is an empty one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(low, 500) for low in range(0, batch.num_rows, 500)):
                 texts = part.column(1).fill_null("").to_pylist()
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(t) for t in texts], pa.int64()), pa.array(fingerprints(texts), pa.string())], ["doc_id", "n_chars", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(t) for t in texts], pa.int64()), pa.array(fingerprints(texts, walk), pa.string())], ["doc_id", "n_chars", "fingerprint"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_chars long, fingerprint string")
 
@@ -97,10 +100,18 @@ def similar_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Equal fingerprints count as one. Each band of a fingerprint, some of its symbols at
     a fixed sample of places, is compared with the band's smallest document, so that a
-    large group stays cheap; the other bands supply other partners. ``group`` is the
-    smallest doc_id reached. Rows without doc_id are left out.
+    large group stays cheap; the other bands supply other partners. Links of several
+    independent walks count together. ``group`` is the smallest doc_id reached. The
+    search is approximate. Rows without doc_id are left out.
     """
-    rows = stage(sketch(docs).where("doc_id is not null"), "fingerprints")
+    links = [similar_links(docs, least, walk) for walk in range(WALKS)]
+    labels = components(reduce(DataFrame.unionByName, links))
+    return docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("group"))
+
+
+def similar_links(docs: DataFrame, least: float, walk: int) -> DataFrame:
+    """Links (a, b) between documents whose fingerprints by one walk are equal or alike enough."""
+    rows = stage(sketch(docs, walk).where("doc_id is not null"), "fingerprints")
     one = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     picks = np.random.default_rng(9).integers(1, SAMPLES + 1, (BANDS, BAND_SYMBOLS))
 
@@ -112,8 +123,8 @@ def similar_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     hubs = bands.groupBy("band").agg(F.min(F.struct("id", "fingerprint")).alias("hub"))
     pairs = bands.join(hubs, "band").where("id <> hub.id").select(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.fingerprint").alias("x"), F.col("fingerprint").alias("y")).dropDuplicates(["a", "b"])
     alike = F.pandas_udf(lambda x, y: pd.Series([likeness(a, b) for a, b in zip(x, y, strict=True)], dtype=float), "double")
-    labels = components(pairs.where(alike("x", "y") >= least))
-    return rows.join(one, "fingerprint").join(labels, "id", "left").select("doc_id", F.coalesce("component", "id").alias("group"))
+    equal = rows.join(one, "fingerprint").select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a <> b")
+    return equal.unionByName(pairs.where(alike("x", "y") >= least).select("a", "b"))
 
 
 def in_runs(docs: DataFrame) -> DataFrame:
