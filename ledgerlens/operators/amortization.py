@@ -45,6 +45,11 @@ def expected_principal(b: Column, rate_pct: Column, remaining: Column) -> Column
 
 def _schedule_inputs(df: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, list[int], list[int]]:
     ib, rate, rem = _series(df, IB_UPB), _series(df, RATE), _series(df, REMAINING)
+    # A panel without monthly rates or terms follows the loan's original ones.
+    if not rate and "original_interest_rate" in df.columns:
+        rate = {t: clean("original_interest_rate") for t in ib}
+    if not rem and "original_loan_term" in df.columns:
+        rem = {t: clean("original_loan_term") - t for t in ib}
     months = [t for t in sorted(ib) if t - 1 in ib and t in rate and t in rem]
     staged = df.select(*keep, *[ib[t].alias(f"_b{t}") for t in sorted(ib)],
                        *[rate[t].alias(f"_r{t}") for t in months],

@@ -296,9 +296,8 @@ def _grow(x: np.ndarray, rng: np.random.Generator, limit: int) -> dict:
     return {"feature": feat, "threshold": thr, "left": left, "right": right, "size": size}
 
 
-def fit_isolation_forest(train: DataFrame, vec: str, trees: int = 100, sample: int = 256,
-                         seed: int = SEED) -> tuple[list[dict], int]:
-    """Trees grown in Spark tasks, one group per tree, each on ``sample`` hash-chosen train rows.
+def tree_samples(train: DataFrame, vec: str, trees: int, sample: int, seed: int = SEED) -> tuple[DataFrame, int]:
+    """``tree, id, <vec>``: ``sample`` hash-chosen train rows for each tree, and their number.
 
     A row joins tree t when its hash for t falls below a threshold sized to
     give about twice the sample; the ``sample`` smallest hashes are kept. No
@@ -317,7 +316,13 @@ def fit_isolation_forest(train: DataFrame, vec: str, trees: int = 100, sample: i
               .select("id", vec, F.explode("_trees").alias("tree"))
               .withColumn("_h", h(F.col("tree"))))
     w = Window.partitionBy("tree").orderBy("_h", "id")
-    sampled = picked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi)
+    return picked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).select("tree", "id", vec), psi
+
+
+def fit_isolation_forest(train: DataFrame, vec: str, trees: int = 100, sample: int = 256,
+                         seed: int = SEED) -> tuple[list[dict], int]:
+    """Trees grown in Spark tasks, one group per tree, each on its own sample of train rows."""
+    sampled, psi = tree_samples(train, vec, trees, sample, seed)
     limit = max(1, math.ceil(math.log2(max(psi, 2))))
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -327,7 +332,7 @@ def fit_isolation_forest(train: DataFrame, vec: str, trees: int = 100, sample: i
         return pd.DataFrame({"tree": [t], **{k: [v] for k, v in tree.items()}})
     schema = ("tree int, feature array<int>, threshold array<double>, left array<int>, "
               "right array<int>, size array<int>")
-    forest = sampled.select("tree", "id", vec).groupBy("tree").applyInPandas(grow, schema).collect()
+    forest = sampled.groupBy("tree").applyInPandas(grow, schema).collect()
     return [r.asDict() for r in sorted(forest, key=lambda r: r["tree"])], psi
 
 

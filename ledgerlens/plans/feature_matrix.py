@@ -21,8 +21,6 @@ from ..operators.scaling import ScalingState
 from ..session import materialize
 from ..sources.loans import loans, train_schema
 
-MAX_VOCABULARY = 100_000
-
 
 @dataclass
 class FeatureSet:
@@ -33,22 +31,19 @@ class FeatureSet:
     blocks: dict[str, list[int]]
 
 
-def _vocab_maps(spark: SparkSession, train: DataFrame, cols: list[str]) -> dict[str, dict[str, int]]:
-    vocab = cl.fit_vocabulary(train, cols)
-    size = vocab.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"category vocabulary has {size} entries, above the {MAX_VOCABULARY} kept in a lookup")
-    out: dict[str, dict[str, int]] = {}
-    for r in vocab.collect():
-        out.setdefault(r["column"], {})[r["token"]] = r["code"]
-    return out
-
+def with_codes(df: DataFrame, vocabulary: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``<column>_code`` for each categorical column, looked up by joins.
 
-def _encode(col: str, mapping: dict[str, int]):
-    lookup = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(float(v)))])
-    value = cl.categorical_clean(col)
-    token = F.when(value.isNull(), F.lit(cl.MISSING if cl.MISSING in mapping else cl.UNKNOWN)).otherwise(value)
-    return F.coalesce(lookup[token], F.lit(float(mapping[cl.UNKNOWN])))
+    Values that the vocabulary lacks get the code of UNKNOWN, and so do missing
+    ones where train had none. Spark broadcasts a column's vocabulary only if it is small.
+    """
+    unknown = {r["column"]: r["code"] for r in vocabulary.where(F.col("token") == cl.UNKNOWN).collect()}
+    for c in columns:
+        codes = vocabulary.where(F.col("column") == c).select(F.col("token").alias("_token"), F.col("code").cast("double").alias("_code"))
+        token = F.coalesce(cl.categorical_clean(c), F.lit(cl.MISSING))
+        df = (df.join(codes, token == F.col("_token"), "left")
+              .withColumn(f"{c}_code", F.coalesce("_code", F.lit(float(unknown[c])))).drop("_token", "_code"))
+    return df
 
 
 def raw_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, list[str]]]:
@@ -63,13 +58,13 @@ def raw_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[st
     seen = train.agg(*[F.max(cl.numeric_sentinel_flag(c)).alias(f"{c}_missing") for c in flag_num],
                      *[F.max(cl.categorical_sentinel_flag(c)).alias(f"{c}_missing") for c in flag_cat]).first()
     flags = [k for k, v in seen.asDict().items() if v == 1]
-    vocab = _vocab_maps(spark, train, cats)
+    base = with_codes(base, materialize(cl.fit_vocabulary(train, cats)), cats)
     keep = ["id", "split", "target"]
     static = {c: cl.numeric_clean(c) for c in num}
     static.update({f: (cl.numeric_sentinel_flag(f[:-8]) if f[:-8] in flag_num else cl.categorical_sentinel_flag(f[:-8]))
                    .cast("double") for f in flags})
     static.update(cl.risk_ratio_columns(base))
-    static.update({f"{c}_code": _encode(c, vocab[c]) for c in cats})
+    static.update({f"{c}_code": F.col(f"{c}_code") for c in cats})
     filled, names = pn.with_filled_panel(base, keep + [c for c in base.columns if c not in keep])
     temporal = pn.window_stat_columns(names)
     stage = filled.select(*keep, *[c.alias(n) for n, c in static.items()], *[c.alias(n) for n, c in temporal.items()],

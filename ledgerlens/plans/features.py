@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.panel import static_numeric_columns, string_columns
+from ..functions.panel import panel_columns, static_numeric_columns, string_columns
 from ..operators import amortization as am
 from ..operators import cleaning as cl
 from ..operators import panel as pn
@@ -42,6 +42,13 @@ def amort_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return am.amort_shortfall(loans(spark, data_dir))
 
 
+def shortfall_without_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortfall from monthly balances alone, on the schedule of each loan's original rate and term."""
+    df = loans(spark, data_dir)
+    other = [c for measure, cols in panel_columns(df.schema).items() if measure != am.IB_UPB for _, c in cols]
+    return am.amort_shortfall(df.drop(*other))
+
+
 def amort_shortfall_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return am.amort_shortfall_current(loans(spark, data_dir))
 
@@ -97,16 +104,22 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_scaling_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted state, saved below the checkpoint root and read back.
 
-    The returned frame is the reloaded copy; a state loaded from it scales
-    valid and test exactly like the in-memory one (literals are identical).
+    The returned frame is the reloaded copy. Raises if it scales any valid or
+    test loan differently from the state in memory.
     """
     from ..session import work_dir
     state = static_scaling_state(spark, data_dir)
     path = work_dir(spark, "scaling_state")
     state.save(spark, path)
+    check_same_scaling(loans(spark, data_dir, ("valid", "test")), state, ScalingState.load(spark, path))
     return spark.read.parquet(path)
 
 
+def check_same_scaling(df: DataFrame, state: ScalingState, other: ScalingState) -> None:
+    if not df.where(~state.vector().eqNullSafe(other.vector())).isEmpty():
+        raise ValueError("the reloaded state scales loans differently")
+
+
 def static_vector_state(spark: SparkSession, data_dir: str) -> ScalingState:
     return ScalingState.fit(read_split(spark, data_dir, "train"), STATIC_VECTOR_COLUMNS,
                             STATIC_VECTOR_SENTINELS)

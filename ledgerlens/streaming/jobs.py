@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import clean
 from ..operators import amortization as am
+from ..operators.scaling import ScalingState
 from ..plans.features import amort_score_column, shortfall_state
 from ..sources.sinks import _fs_exists
 
@@ -44,10 +45,18 @@ def _sink_ids(spark: SparkSession, sink: str) -> DataFrame | None:
     return spark.read.schema("id long").parquet(sink) if _fs_exists(spark, sink) else None
 
 
+def _saved_state(spark: SparkSession, data_dir: str, path: str) -> ScalingState:
+    """The stream's scaling state: fitted at its first start, reloaded at later ones."""
+    if not _fs_exists(spark, f"{path}/_SUCCESS"):
+        # Appending is safe after a cut-off write: the rows are keyed by column.
+        shortfall_state(spark, data_dir).to_frame(spark).coalesce(1).write.mode("append").parquet(path)
+    return ScalingState.load(spark, path, sentinels={})
+
+
 def score_new_loans(spark: SparkSession, data_dir: str, test_dir: str, out_dir: str,
                     max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files under ``test_dir`` through the anchor score into ``out_dir/scores``."""
-    state = shortfall_state(spark, data_dir)
+    state = _saved_state(spark, data_dir, f"{out_dir}/scaling_state")
     schema = spark.read.parquet(test_dir).schema
     sink = f"{out_dir}/scores"
     stream = _file_stream(spark, test_dir, schema, max_files_per_trigger)

@@ -80,3 +80,53 @@ def test_embedding_and_forty_projections(spark):
     scores = rp_lof_rank_scores(made, bags=40, dims=4, k=5).collect()
     assert len(scores) == 300
     assert all(0 <= r.score <= 1 for r in scores)
+
+
+def test_codes_of_a_large_vocabulary(spark):
+    from ledgerlens.operators.cleaning import fit_vocabulary
+    from ledgerlens.plans.feature_matrix import with_codes
+
+    train = spark.range(120_000).selectExpr("lpad(id, 7, '0') as name", "if(id = 0, null, 'a') as kind")
+    new = spark.createDataFrame([(1, "0000007", "a"), (2, "other", None), (3, None, "b")], "id int, name string, kind string")
+    got = {r.id: (r.name_code, r.kind_code) for r in with_codes(new, fit_vocabulary(train, ["name", "kind"]), ["name", "kind"]).collect()}
+    # In binary order, MISSING and UNKNOWN come after digits and before small letters.
+    assert got == {1: (7.0, 2.0), 2: (120_000.0, 0.0), 3: (120_000.0, 1.0)}
+
+
+def test_shortfall_follows_original_terms_without_monthly_ones(spark):
+    from ledgerlens.operators.amortization import amort_shortfall
+
+    df = spark.createDataFrame([(1, "train", 6.0, 360.0, 1000.0, 1000.0, "FRM"), (2, "train", 0.0, 11.0, 1000.0, 950.0, "FRM")],
+                               "id long, split string, original_interest_rate double, original_loan_term double, "
+                               "m0_interest_bearing_upb double, m1_interest_bearing_upb double, product_type string")
+    got = {r.id: r.amort_short_mean for r in amort_shortfall(df).collect()}
+    assert got == pytest.approx({1: 1.0, 2: 0.5}, abs=1e-6)
+
+
+def test_a_sweep_keeps_every_k_on_a_tiny_train_table(spark):
+    from ledgerlens.plans.neighbors import _lof
+
+    vec = spark.createDataFrame([(i, "train" if i < 8 else "valid", [float(i * i), 1.0]) for i in range(12)], "id long, split string, v array<double>")
+    rows = _lof(vec, vec.where("split = 'valid'"), [3, 20, 50]).collect()
+    assert sorted((r.k, r.id) for r in rows) == [(k, i) for k in (3, 20, 50) for i in range(8, 12)]
+
+
+def test_a_changed_scaling_state_is_noticed(spark):
+    from ledgerlens.operators.scaling import ScalingState
+    from ledgerlens.plans.features import check_same_scaling
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (None,)], "x double")
+    state = ScalingState.fit(df, ["x"])
+    check_same_scaling(df, state, ScalingState.from_frame(state.to_frame(spark)))
+    changed = ScalingState({"x": state.rows["x"] | {"median": 1.0}}, state.sentinels)
+    with pytest.raises(ValueError, match="differently"):
+        check_same_scaling(df, state, changed)
+
+
+def test_a_restarted_stream_reuses_its_scaling_state(spark, tmp_path):
+    from ledgerlens.operators.scaling import ScalingState
+    from ledgerlens.streaming.jobs import _saved_state
+
+    state = ScalingState.fit(spark.createDataFrame([(1.0,), (3.0,)], "x double"), ["x"])
+    state.save(spark, f"{tmp_path}/state")
+    assert _saved_state(spark, f"{tmp_path}/no-train-table", f"{tmp_path}/state").rows == state.rows
