@@ -212,6 +212,31 @@ def _train_variances(fs: FeatureSet, idx: list[int]) -> np.ndarray:
     return np.array([row[f"v{i}"] if row[f"v{i}"] is not None else 0.0 for i in idx])
 
 
+def product_moments(df: DataFrame, vec: str, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and population deviation of each column pair's product, from centred moments per partition."""
+    def partial(batches):
+        n, mean, m2 = 0, np.zeros(len(pairs)), np.zeros(len(pairs))
+        for pdf in batches:
+            for first in range(0, len(pdf), 2048):
+                x = np.stack(pdf[vec].iloc[first:first + 2048].to_numpy()).astype(float)
+                z = x[:, pairs[:, 0]] * x[:, pairs[:, 1]]
+                k, own = len(z), z.mean(axis=0)
+                m2 += ((z - own) ** 2).sum(axis=0) + (own - mean) ** 2 * (n * k / (n + k))
+                mean += (own - mean) * (k / (n + k))
+                n += k
+        if n:
+            yield pd.DataFrame({"pair": np.arange(len(pairs)), "n": n, "mean": mean, "m2": m2})
+    parts = materialize(df.select(vec).mapInPandas(partial, "pair int, n long, mean double, m2 double"))
+    means = parts.groupBy("pair").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mu"))
+    off = F.col("mean") - F.col("mu")
+    rows = parts.join(means, "pair").groupBy("pair").agg(
+        F.first("mu").alias("mu"), F.sqrt(F.sum(F.col("m2") + F.col("n") * off * off) / F.sum("n")).alias("sd")).collect()
+    mu, sd = np.zeros(len(pairs)), np.zeros(len(pairs))
+    for r in rows:
+        mu[r["pair"]], sd[r["pair"]] = r["mu"], r["sd"]
+    return mu, sd
+
+
 def pair_model(fs: FeatureSet, top_k: int = 48, max_pairs: int = 800, seed: int = SEED):
     """Sampled column pairs and the train mean and deviation of each pair's product."""
     block = fs.blocks["temporal"] if len(fs.blocks.get("temporal", [])) > 8 else list(range(len(fs.names)))
@@ -224,12 +249,8 @@ def pair_model(fs: FeatureSet, top_k: int = 48, max_pairs: int = 800, seed: int
         pick = np.sort(rng.choice(len(pairs), size=max_pairs, replace=False))
         pairs = [pairs[i] for i in pick]
     train = fs.table.where(F.col("split") == "train")
-    prod = [(F.col("features")[a] * F.col("features")[b]) for a, b in pairs]
-    row = train.agg(*[F.avg(p).alias(f"m{n}") for n, p in enumerate(prod)],
-                    *[F.stddev_pop(p).alias(f"s{n}") for n, p in enumerate(prod)]).first()
-    mu = np.array([row[f"m{n}"] or 0.0 for n in range(len(pairs))])
-    sd = np.array([row[f"s{n}"] or 0.0 for n in range(len(pairs))])
-    return np.array(pairs, dtype=np.int64).reshape(-1, 2), mu, sd
+    pairs = np.array(pairs, dtype=np.int64).reshape(-1, 2)
+    return pairs, *product_moments(train, "features", pairs)
 
 
 def pair_scores(fs: FeatureSet, pairs: np.ndarray, mu: np.ndarray, sd: np.ndarray, q: float = 0.2) -> DataFrame:
