@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 from unicodedata import normalize
 
@@ -21,34 +21,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.hashing import SPACE, SpanHasher, text_blocks, word_spans
+from ledgerlens.llm.hashing import SPACE, SpanHasher, byte_set, text_blocks, word_spans
 from ledgerlens.llm.shared import stage
 
 CAPACITY = 2048
 #: Rows of one length that are ranked in one group.
 RANK_ROWS = 50_000
 CACHED_WORDS = 1_000_000
+ASCII_WORD = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
 
 
 class WordTokens:
-    """Token ids of texts for a tokenizer that never joins words across a space.
+    """Token ids of texts for a tokenizer that lower-cases and never joins words across a space.
 
-    Ids of words are kept between texts, by the word's hash. A word of letters shares
-    them with its lower case and takes a final full stop or comma apart, as the
-    tokenizer itself does.
+    Ids of words are kept between texts, by the hash of the word with A-Z lower-cased.
+    A full stop or comma after a letter or digit is taken apart, as the tokenizer itself does.
     """
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.hasher = Tokenizer.from_str(tokenizer), SpanHasher(fold=False)
+        self.tokenizer, self.hasher = Tokenizer.from_str(tokenizer), SpanHasher()
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = np.zeros(256, np.uint32)
+        for mark in ".,":
+            (self.marks[ord(mark)],) = self.encode([mark])[0]
         self.forget()
 
     def forget(self) -> None:
-        self.places, self.stems, self.used = {}, {}, 0
+        self.places, self.used = {}, 0
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(1 << 16, np.uint32)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -56,39 +59,30 @@ class WordTokens:
 
     def learn(self, hashes: list[int], words: list[str]) -> None:
         """Add the ids of new words; those of letters only are encoded many at a time."""
-        stems, derived, letters, others = self.stems, [], set(), []
-        for word in words:
-            stem = word[:-1] if word[-1:] in (".", ",") else word
-            lower = stem.lower()
-            # Some letters turn into a letter and a mark, which the tokenizer parts; a sigma depends on its place.
-            if stem.isalpha() and "Σ" not in stem and (lower.isascii() or normalize("NFC", lower).isalpha()):
-                derived.append((lower, word[len(stem):]))
-                if lower not in stems:
-                    letters.add(lower)
-            else:
-                derived.append((word, None))
-                others.append(word)
-        ordered = sorted(letters)
-        for low in range(0, len(ordered), 256):
-            part = ordered[low:low + 256]
-            ids = self.encode([" ".join(part)])[0]
-            stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-            stems.update((word, ids[a:b]) for word, a, b in zip(part, [0, *stops], stops, strict=False))
-        whole = dict(zip(others, self.encode(others), strict=True))
-        marks = dict(zip((".", ",", ""), self.encode([".", ",", ""]), strict=True))
-        found = [whole[word] if mark is None else stems[word] + marks[mark] if mark else stems[word] for word, mark in derived]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
-        while self.used + len(ids) > len(self.ids):
+        # Some letters turn into a letter and a mark, which the tokenizer parts; a sigma depends on its place.
+        plain = [word.isalpha() and (word.isascii() or ("Σ" not in word and normalize("NFC", word.lower()).isalpha())) for word in words]
+        letters, others = list(compress(words, plain)), [word for word, x in zip(words, plain, strict=True) if not x]
+        found = []
+        for low in range(0, len(letters), 256):
+            ids = np.array(self.encode([" ".join(letters[low:low + 256])])[0], np.uint32)
+            found.append((ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)))
+        each = self.encode(others)
+        found.append((np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each))))
+        ids, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+        while self.used + len(ids) >= len(self.ids):
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
         self.ids[self.used:self.used + len(ids)] = ids
-        self.places.update(zip(hashes, range(len(self.places), len(self.places) + len(hashes)), strict=True))
+        ordered = chain(compress(hashes, plain), (key for key, x in zip(hashes, plain, strict=True) if not x))
+        self.places.update(zip(ordered, range(len(self.places), len(self.places) + len(sizes)), strict=True))
         self.starts = np.concatenate((self.starts, self.used + np.cumsum(sizes)))
         self.used += len(ids)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a run, and each text's range of them."""
         starts, ends, ranges = word_spans(data, offsets, ~SPACE)
+        last = data[ends - 1]
+        marked = (ends - starts > 1) & (self.marks[last] > 0) & ASCII_WORD[data[ends - 2]]
+        ends = ends - marked
         hashes, first, back = np.unique(self.hasher(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.places) > CACHED_WORDS:
             self.forget()
@@ -98,9 +92,11 @@ class WordTokens:
             raw = data.tobytes()
             self.learn([hashes[k] for k in new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
         place = np.fromiter(map(self.places.__getitem__, hashes), np.int64, len(hashes))[back]
-        begin, sizes = self.starts[place], self.starts[place + 1] - self.starts[place]
+        begin, sizes = self.starts[place], self.starts[place + 1] - self.starts[place] + marked
         stops = np.concatenate(([0], np.cumsum(sizes)))
-        return self.ids[np.arange(stops[-1]) + np.repeat(begin - stops[:-1], sizes)], stops[ranges]
+        ids = self.ids[np.arange(stops[-1]) + np.repeat(begin - stops[:-1], sizes)]
+        ids[stops[1:][marked] - 1] = self.marks[last[marked]]
+        return ids, stops[ranges]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
