@@ -26,7 +26,6 @@ from ledgerlens.llm.shared import HashArrays, array_folder, load_array, save_arr
 COORDINATES = 48
 #: Equal coordinates that a pair needs: 4 standard deviations below the mean at a similarity of 0.8.
 MATCHES = 27
-ORDER_BUCKETS = 1 << 16
 FLUSH = 1 << 22
 SPACE_FREE = ~SPACE
 
@@ -84,26 +83,25 @@ def coordinate_keys(signatures: pa.Array) -> np.ndarray:
 def postings(sets: DataFrame) -> DataFrame:
     """(key, id): each set under its COORDINATES - MATCHES + 1 rarest coordinate-value pairs.
 
-    How common a pair is comes from counts in a fixed number of buckets. They only
-    set the order in which pairs are taken, which is the same for all sets.
+    All pairs are counted exactly; the counts of those that several sets have are looked up
+    in mapped arrays. A pair that one set alone has links nothing and is not posted.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ORDER_BUCKETS, np.int64)
         for batch in batches:
-            total += np.bincount((coordinate_keys(batch.column(0)) % np.uint64(ORDER_BUCKETS)).astype(np.int64).ravel(), minlength=ORDER_BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+            keys, n = np.unique(coordinate_keys(batch.column(0)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["id", "n"])
 
-    common = np.zeros(ORDER_BUCKETS, np.int64)
-    for row in sets.select("signature").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        common[row.bucket] = row.n
+    counts = sets.select("signature").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where("n > 1")
+    common = write_ids(stage(counts, "common-coordinates"), ("n",))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = np.sort(coordinate_keys(batch.column(1)), axis=1)
-            order = np.argsort(common[(keys % np.uint64(ORDER_BUCKETS)).astype(np.int64)], axis=1, kind="stable")
-            taken = np.take_along_axis(keys, order[:, :COORDINATES - MATCHES + 1], 1)
-            yield pa.RecordBatch.from_arrays([pa.array(taken.ravel().view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), taken.shape[1]))], ["key", "id"])
+            n = common.lookup(id_hashes(keys.ravel()))[0].reshape(keys.shape)
+            order = np.argsort(n, axis=1, kind="stable")[:, :COORDINATES - MATCHES + 1]
+            taken, shared = np.take_along_axis(keys, order, 1), np.take_along_axis(n, order, 1) > 0
+            ids = np.repeat(batch.column(0).to_numpy(), shared.sum(1))
+            yield pa.RecordBatch.from_arrays([pa.array(taken[shared].view(np.int64)), pa.array(ids)], ["key", "id"])
 
     return sets.select("id", "signature").mapInArrow(post, "key long, id long")
 
