@@ -10,6 +10,7 @@ as bands for finding similar texts, which are then compared in full.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import reduce
 
@@ -34,6 +35,8 @@ BLOCK_CHARS = 1 << 21
 BANDS, BAND_SYMBOLS = 24, 8
 #: Independent walks in the search for similar texts; after an edit, one walk may fall into step late.
 WALKS = 6
+#: Documents after each one, in the order of a band's symbols, that it is compared with.
+NEIGHBOURS = 16
 LOWEST_ID = -(1 << 63)
 
 
@@ -95,36 +98,138 @@ def sketch(docs: DataFrame, walk: int = 0) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_chars long, fingerprint string")
 
 
-def similar_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """(doc_id, group): documents joined by bands and a fingerprint likeness of ``least`` or more.
+def edit_distance(a: str, b: str) -> int:
+    """Fewest characters to insert, delete or replace; a column of the table is held in the bits of two integers."""
+    same = len(os.path.commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    same = len(os.path.commonprefix([a[::-1], b[::-1]]))
+    a, b = a[:len(a) - same], b[:len(b) - same]
+    places: dict[str, int] = {}
+    for place, char in enumerate(a):
+        places[char] = places.get(char, 0) | 1 << place
+    full = (1 << len(a)) - 1
+    more, less = full, 0
+    for char in b:
+        equal = places.get(char, 0)
+        level = ((((equal & more) + more) ^ more) | equal | less) & full
+        right, left = (less | (full ^ (level | more))) << 1 | 1, (level & more) << 1
+        more, less = (left | (full ^ (level | right) & full)) & full, right & level
+    return len(b) + more.bit_count() - less.bit_count()
+
 
-    Equal fingerprints count as one. Each band of a fingerprint, some of its symbols at
-    a fixed sample of places, is compared with the band's smallest document, so that a
-    large group stays cheap; the other bands supply other partners. Links of several
-    independent walks count together. ``group`` is the smallest doc_id reached. The
-    search is approximate. Rows without doc_id are left out.
+def similar_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """(doc_id, group): documents joined by texts of which a share of ``least`` or more is the same.
+
+    That share is 1 less the edit distance over the longer length. It is computed for
+    pairs whose fingerprints by one of several independent walks share a band and are
+    alike by ``least`` too, unless other links join the two already. Equal texts count
+    as one. ``group`` is the smallest doc_id reached. The search is approximate: edits
+    spread over the whole text can part the fingerprints of texts that are alike.
+    Rows without doc_id are left out.
     """
-    links = [similar_links(docs, least, walk) for walk in range(WALKS)]
-    labels = components(reduce(DataFrame.unionByName, links))
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id is not null").withColumn("digest", F.sha2("text", 256))
+    texts = stage(rows.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("text").alias("text")), "texts")
+    equal = rows.select("doc_id", "digest").join(texts.select("id", "digest"), "digest").select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a <> b")
+    prints = [stage(sketch(texts.select(F.col("id").alias("doc_id"), "text"), walk).select(F.col("doc_id").alias("id"), "fingerprint"), "fingerprints") for walk in range(WALKS)]
+    links = stage(equal.unionByName(confirmed(reduce(DataFrame.unionByName, [hub_pairs(p, least) for p in prints]), texts, least)), "similar")
+    labels = components(links)
+    near = reduce(DataFrame.unionByName, [neighbour_pairs(p, least) for p in prints]).distinct()
+    for end in ("a", "b"):
+        near = near.join(labels.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    apart = near.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    labels = components(links.unionByName(confirmed(apart, texts, least)))
     return docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("group"))
 
 
-def similar_links(docs: DataFrame, least: float, walk: int) -> DataFrame:
-    """Links (a, b) between documents whose fingerprints by one walk are equal or alike enough."""
-    rows = stage(sketch(docs, walk).where("doc_id is not null"), "fingerprints")
-    one = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    picks = np.random.default_rng(9).integers(1, SAMPLES + 1, (BANDS, BAND_SYMBOLS))
+def confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose texts differ by few enough edits."""
+    def close(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([edit_distance(a, b) <= (1 - least) * max(len(a), len(b)) + 1e-9 for a, b in zip(x, y, strict=True)], dtype=bool)
+
+    both = pairs.distinct()
+    for end, text in (("a", "x"), ("b", "y")):
+        both = both.join(texts.select(F.col("id").alias(end), F.col("text").alias(text)), end)
+    return both.where(F.pandas_udf(close, "boolean")("x", "y")).select("a", "b")
+
+
+def band_places() -> np.ndarray:
+    """Per band, the sample places that define it, and then all places in an order of its own."""
+    chance = np.random.default_rng(9)
+    picks = chance.integers(0, SAMPLES, (BANDS, BAND_SYMBOLS))
+    return np.hstack([picks, chance.permuted(np.tile(np.arange(SAMPLES), (BANDS, 1)), axis=1)])
+
+
+def hub_pairs(prints: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of each band's smallest document and those alike, which keeps large groups in one piece."""
+    places = band_places()[:, :BAND_SYMBOLS]
 
     def band(k: int, later: int) -> Column:
-        symbols = [F.substring("fingerprint", int(2 + SAMPLES * later + p), 1) for p in picks[k]]
+        symbols = [F.substring("fingerprint", int(3 + SAMPLES * later + p), 1) for p in places[k]]
         return F.concat(F.lit(f"{k}:"), (F.substring("fingerprint", 1, 2).cast("int") + later).cast("string"), F.lit(":"), *symbols)
 
-    bands = stage(one.select("id", "fingerprint", F.explode(F.array(*(band(k, later) for k in range(BANDS) for later in (0, 1)))).alias("band")), "bands")
+    bands = stage(prints.select("id", "fingerprint", F.explode(F.array(*(band(k, later) for k in range(BANDS) for later in (0, 1)))).alias("band")), "bands")
     hubs = bands.groupBy("band").agg(F.min(F.struct("id", "fingerprint")).alias("hub"))
     pairs = bands.join(hubs, "band").where("id <> hub.id").select(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.fingerprint").alias("x"), F.col("fingerprint").alias("y")).dropDuplicates(["a", "b"])
     alike = F.pandas_udf(lambda x, y: pd.Series([likeness(a, b) for a, b in zip(x, y, strict=True)], dtype=float), "double")
-    equal = rows.join(one, "fingerprint").select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a <> b")
-    return equal.unionByName(pairs.where(alike("x", "y") >= least).select("a", "b"))
+    return pairs.where(alike("x", "y") >= least).select("a", "b")
+
+
+def neighbour_pairs(prints: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of alike documents that are near each other in a band sorted by all its symbols.
+
+    Sorting splits a band on as many more symbols as it takes to tell its documents
+    apart, so near copies meet in bands of any size. The order is a global one, and
+    no band has to fit into one task.
+    """
+    places = band_places()
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(low, 500) for low in range(0, batch.num_rows, 500)):
+                rows = np.frombuffer("".join(part.column(1).to_pylist()).encode(), np.uint8).reshape(part.num_rows, -1)
+                scale = (rows[:, :2] - ord("0")) @ np.array([10, 1], np.uint8)
+                for later in (0, 1):
+                    key = np.empty((len(rows), BANDS, 2 + places.shape[1]), np.uint8)
+                    key[:, :, 0], key[:, :, 1] = np.arange(BANDS), scale[:, None] + later
+                    key[:, :, 2:] = rows[:, 2 + SAMPLES * later + places]
+                    found = pa.FixedSizeBinaryArray.from_buffers(pa.binary(key.shape[2]), len(rows) * BANDS, [None, pa.py_buffer(key.tobytes())])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), BANDS)), found.cast(pa.binary())], ["id", "key"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Alike pairs, and with their keys the first and last rows, which have neighbours in other partitions."""
+        width, defining = 2 + places.shape[1], 2 + BAND_SYMBOLS
+        ids, rows, started = np.zeros(0, np.int64), np.zeros((0, width), np.uint8), 0
+        for batch in batches:
+            old = len(ids)
+            ids = np.concatenate([ids, batch.column(0).to_numpy()])
+            rows = np.concatenate([rows, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, width)])
+            pairs = []
+            for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
+                first = max(old - step, 0)
+                one, two = np.arange(first, len(ids) - step), np.arange(first + step, len(ids))
+                band = (rows[one, :defining] == rows[two, :defining]).all(1) & (ids[one] != ids[two])
+                one, two = one[band], two[band]
+                x, y = rows[one, defining:], rows[two, defining:]
+                used = (x != ord(PAD)) | (y != ord(PAD))
+                alike = ((x == y) & used).sum(1) >= least * used.sum(1)
+                pairs.append(np.sort(np.column_stack([ids[one[alike]], ids[two[alike]]]), axis=1))
+            found = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *pairs]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.nulls(len(found), pa.binary())], ["a", "b", "key"])
+            if started < NEIGHBOURS:
+                head = slice(old, old + NEIGHBOURS - started)
+                yield edge(ids[head], rows[head])
+                started += len(ids[head])
+            ids, rows = ids[-NEIGHBOURS:], rows[-NEIGHBOURS:]
+        yield edge(ids, rows)
+
+    def edge(ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), pa.array([r.tobytes() for r in rows], pa.binary())], ["a", "b", "key"])
+
+    schema = "a long, b long, key binary"
+    ordered = prints.mapInArrow(keys, "id long, key binary").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    found = stage(ordered.mapInArrow(compare, schema), "neighbours")
+    edges = found.where("key is not null").select(F.col("a").alias("id"), "key").distinct().coalesce(1).sortWithinPartitions("key", "id")
+    return found.unionByName(edges.mapInArrow(compare, schema)).where("key is null").select("a", "b")
 
 
 def in_runs(docs: DataFrame) -> DataFrame:

@@ -61,6 +61,27 @@ def test_similar_groups(spark):
     assert {r.doc_id: r.group for r in groups} == {i: i % 6 for i in range(61)}
 
 
+def test_near_copies_behind_a_shared_opening(spark):
+    chance = random.Random(3)
+    opening = "".join(chance.choices("etaoinshrdlu ", k=800))
+    texts = [opening + "".join(chance.choices("etao", (8, 4, 2, 1), k=200)) for _ in range(2000)]
+    copies = ["".join("#" if at in (825, 875, 925, 975) else c for at, c in enumerate(t)) for t in texts[-50:]]
+    docs = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
+    groups = {r.doc_id: r.group for r in similar_groups(docs, 0.95).collect()}
+    linked = sum(groups[i] == groups[i + 50] for i in range(1950, 2000))
+    assert (linked, len(set(groups.values()))) == (50, 2000)
+
+
+def test_equal_fingerprints_of_unlike_texts(spark):
+    # The fingerprint puts "e" and its stand-in into one class of characters.
+    other = next(c for c in map(chr, range(0x100, 0x200)) if fingerprints([c * 99]) == fingerprints(["e" * 99]))
+    text = "".join(random.Random(4).choices("eeeetaoin", k=600))
+    assert len(set(fingerprints([text, text.replace("e", other)]))) == 1
+    rows = [(1, text), (2, text.replace("e", other)), (3, text), (4, text[:300] + text[301:])]
+    groups = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group for r in groups} == {1: 1, 2: 2, 3: 1, 4: 1}
+
+
 def test_documents_table(spark, data_root):
     for name in ("odd", "sf0.01"):
         rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_root}/{name}/documents.parquet").select("doc_id", "text").collect()]
