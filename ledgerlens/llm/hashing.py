@@ -57,35 +57,55 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of ``inside`` bytes, and each row's range of them."""
-    held = inside[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    before = np.concatenate(([False], held[:-1]))
-    after = np.concatenate((held[1:], [False]))
-    starts = np.flatnonzero(held & (edge[:-1] | ~before))
-    ends = np.flatnonzero(held & (edge[1:] | ~after)) + 1
+    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for low in range(0, len(data), BLOCK_BYTES):
+        high = min(low + BLOCK_BYTES, len(data))
+        first, last = max(low - 1, 0), min(high + 1, len(data))
+        held = np.zeros(high - low + 2, bool)  # with a byte on either side
+        held[first - low + 1:last - low + 1] = inside[data[first:last]]
+        edge = np.zeros(high - low + 1, bool)
+        edge[offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high, "right")] - low] = True
+        starts.append(low + np.flatnonzero(held[1:-1] & (edge[:-1] | ~held[:-2])))
+        ends.append(low + 1 + np.flatnonzero(held[1:-1] & (edge[1:] | ~held[2:])))
+    starts, ends = np.concatenate(starts), np.concatenate(ends)
     return starts, ends, np.searchsorted(starts, offsets)
 
 
 class SpanHasher:
-    """Hashes spans of byte arrays; keeps its tables of powers between calls."""
+    """Hashes ascending spans of byte arrays, BLOCK_BYTES at a time, so that long texts need no more memory."""
 
     def __init__(self, fold: bool = True) -> None:
         values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
         if fold:
             values[65:91] = values[97:123]
-        self.values, self.size = values, 0
+        self.values = values
+        steps = np.full(BLOCK_BYTES, BASE, np.uint64)
+        steps[0] = 1
+        self.powers = np.cumprod(steps, dtype=np.uint64)
+        steps[1:] = pow(BASE, -1, 1 << 64)
+        self.inverse = np.cumprod(steps, dtype=np.uint64)
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if not len(starts):
-            return np.zeros(0, np.uint64)
-        if len(data) > self.size:
-            self.size = max(len(data), BLOCK_BYTES)
-            steps = np.full(self.size, BASE, np.uint64)
-            steps[0] = 1
-            self.powers = np.cumprod(steps, dtype=np.uint64)
-            steps[1:] = pow(BASE, -1, 1 << 64)
-            self.inverse = np.cumprod(steps, dtype=np.uint64)
-        running = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.values[data] * self.powers[:len(data)], out=running[1:])
-        return mix((running[ends] - running[starts]) * self.inverse[starts])
+        out, at = np.empty(len(starts), np.uint64), 0
+        while at < len(starts):
+            low = starts[at]
+            to = int(np.searchsorted(ends, low + BLOCK_BYTES, "right"))
+            if to <= at:
+                out[at], at = self._long(data[low:ends[at]]), at + 1
+                continue
+            part = self.values[data[low:ends[to - 1]]]
+            part *= self.powers[:len(part)]
+            running = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part, out=running[1:])
+            first = np.minimum(starts[at:to] - low, BLOCK_BYTES - 1)  # an empty span may start behind the last byte
+            out[at:to] = (running[ends[at:to] - low] - running[starts[at:to] - low]) * self.inverse[first]
+            at = to
+        return mix(out)
+
+    def _long(self, span: np.ndarray) -> int:
+        """The sum of a span that is longer than a block."""
+        total = 0
+        for low in range(0, len(span), BLOCK_BYTES):
+            part = self.values[span[low:low + BLOCK_BYTES]]
+            total += int((part * self.powers[:len(part)]).sum(dtype=np.uint64)) * pow(BASE, low, 1 << 64)
+        return total % (1 << 64)

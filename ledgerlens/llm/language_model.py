@@ -20,7 +20,8 @@ from ledgerlens.llm.labels import held_out
 from ledgerlens.llm.shared import HashArrays, array_folder, save_array, shard_bits, shard_of, stage
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
-COUNT_BYTES, SCORE_BYTES = 1 << 23, 1 << 22
+#: Words whose pairs are counted or scored at once, and pairs that a task merges before it hands them on.
+WORDS, MERGED_PAIRS = 1 << 18, 1 << 20
 #: Training text per shard of pairs.
 SHARD_BYTES = 1 << 25
 #: Texts that show which words are so frequent that their pairs are spread over all shards.
@@ -83,22 +84,37 @@ class LanguageModel:
         """Write the pairs' arrays; return partial statistics of words."""
         hot, bits, folder = self.hot, self.bits, self.pairs
 
-        def merged(before: np.ndarray, tokens: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-            keys, first, back = np.unique(pair_keys(before, tokens, hot), return_index=True, return_inverse=True)
-            return keys, before[first], tokens[first], np.bincount(back, counts, len(keys)).astype(np.uint32)
+        def merged(keys: np.ndarray, before: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            sums = np.add.reduceat(counts[order], first) if len(first) else counts
+            order = order[first]
+            return keys[first], before[order], tokens[order], sums.astype(np.uint32)
+
+        def by_shard(keys: np.ndarray, before: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            shards = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+            cuts = np.searchsorted(shards, np.arange((1 << bits) + 1))
+            rows = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+            # A word's pairs lie together but for the hot ones; its hash is written once for each run.
+            turns = [np.flatnonzero(np.append(True, before[a + 1:b] != before[a:b - 1])) for _, a, b in rows]
+            arrays = [[before[a + t].tobytes() for (_, a, _), t in zip(rows, turns, strict=True)], [t.astype(np.uint32).tobytes() for t in turns], [tokens[a:b].tobytes() for _, a, b in rows], [counts[a:b].tobytes() for _, a, b in rows]]
+            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *(pa.array(x, pa.binary()) for x in arrays)], ["shard", "before", "turns", "tokens", "counts"])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hasher = SpanHasher()
+            hasher, held, size = SpanHasher(), [], 0
             for batch in batches:
-                for _, data, offsets in text_blocks(batch.column(0), COUNT_BYTES):
-                    keys, before, tokens, counts = merged(*token_pairs(data, offsets, hasher)[:2])
-                    shards = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-                    cuts = np.searchsorted(shards, np.arange((1 << bits) + 1))
-                    rows = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-                    # A word's pairs lie together but for the hot ones; its hash is written once for each run.
-                    turns = [np.flatnonzero(np.append(True, before[a + 1:b] != before[a:b - 1])) for _, a, b in rows]
-                    arrays = [[before[a + t].tobytes() for (_, a, _), t in zip(rows, turns, strict=True)], [t.astype(np.uint32).tobytes() for t in turns], [tokens[a:b].tobytes() for _, a, b in rows], [counts[a:b].tobytes() for _, a, b in rows]]
-                    yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *(pa.array(x, pa.binary()) for x in arrays)], ["shard", "before", "turns", "tokens", "counts"])
+                for _, data, offsets in text_blocks(batch.column(0)):
+                    before, tokens, _ = token_pairs(data, offsets, hasher)
+                    for low in range(0, len(tokens), WORDS):
+                        one, two = before[low:low + WORDS], tokens[low:low + WORDS]
+                        held.append(merged(pair_keys(one, two, hot), one, two, np.ones(len(one), np.uint32)))
+                        size += len(held[-1][0])
+                        if size > MERGED_PAIRS:
+                            yield by_shard(*merged(*(np.concatenate(x) for x in zip(*held, strict=True))))
+                            held, size = [], 0
+            if held:
+                yield by_shard(*merged(*(np.concatenate(x) for x in zip(*held, strict=True))))
 
         def merge(group: pa.Table) -> pa.Table:
             parts = []
@@ -106,7 +122,9 @@ class LanguageModel:
                 for first, turns, tokens, counts in zip(*(column.to_pylist() for column in row.columns), strict=True):
                     tokens, turns = np.frombuffer(tokens, np.uint64), np.frombuffer(turns, np.uint32)
                     parts.append((np.repeat(np.frombuffer(first, np.uint64), np.diff(np.append(turns, len(tokens)))), tokens, np.frombuffer(counts, np.uint32)))
-            keys, before, tokens, counts = merged(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+            before, tokens, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+            parts.clear()
+            keys, before, tokens, counts = merged(pair_keys(before, tokens, hot), before, tokens, counts)
             number, single = group.column("shard")[0].as_py(), counts == 1
             save_array(folder, f"once-{number}", keys[single])
             save_array(folder, f"count-{number}", counts[~single])
@@ -151,8 +169,8 @@ class LanguageModel:
         words, once, more = self.words, HashArrays(self.pairs, self.bits, ("once",), "once"), HashArrays(self.pairs, self.bits, ("count",))
         hasher = SpanHasher()
 
-        def score(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-            before, tokens, ranges = token_pairs(data, offsets, hasher)
+        def values(before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Whether each token is known, and its log10 probability in the word model and in this one."""
             kinds, back = np.unique(np.concatenate((tokens, before)), return_inverse=True)
             count, followed, low, left = (x[back] for x in words.lookup(kinds))
             own, context = slice(len(tokens)), slice(len(tokens), None)
@@ -160,11 +178,17 @@ class LanguageModel:
             pair, = more.lookup(keys)
             pair[pair == 0] = once.contains(keys[pair == 0])
             lower = np.where(count[own] > 0, low[own], unknown)
-            seen = followed[context] > 0
             higher = np.where(pair > 0, pair - discount[np.clip(pair, 1, 3).astype(int) - 1], 0) / np.maximum(followed[context], 1)
-            p = np.log10(np.where(seen, higher + left[context] * lower, lower))
-            base = np.log10((count[own] + 0.1) / (n + 0.1 * (v + 1)))
-            return np.diff(ranges), *(np.add.reduceat(x, ranges[:-1]) for x in ((count[own] > 0).astype(np.int64), base, p))
+            p = np.log10(np.where(followed[context] > 0, higher + left[context] * lower, lower))
+            return count[own] > 0, np.log10((count[own] + 0.1) / (n + 0.1 * (v + 1))), p
+
+        def score(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+            before, tokens, ranges = token_pairs(data, offsets, hasher)
+            known, base, own = np.empty(len(tokens), np.int64), np.empty(len(tokens)), np.empty(len(tokens))
+            for low in range(0, len(tokens), WORDS):
+                part = slice(low, low + WORDS)
+                known[part], base[part], own[part] = values(before[part], tokens[part])
+            return np.diff(ranges), *(np.add.reduceat(x, ranges[:-1]) for x in (known, base, own))
         return score
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -178,7 +202,7 @@ class LanguageModel:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             score = model.scorer()
             for batch in batches:
-                for first, data, offsets in text_blocks(batch.column(2), SCORE_BYTES):
+                for first, data, offsets in text_blocks(batch.column(2)):
                     size, known, base, own = score(data, offsets)
                     part = batch.slice(first, len(size))
                     yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(size), pa.array(known), pa.array(np.full(len(size), total)), pa.array(base), pa.array(own), pa.array(10 ** np.minimum(-own / size, 300))], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"])

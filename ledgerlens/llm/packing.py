@@ -27,7 +27,8 @@ from ledgerlens.llm.shared import stage
 CAPACITY = 2048
 #: Rows of one length that are ranked in one group.
 RANK_ROWS = 50_000
-CACHED_WORDS = 1_000_000
+#: Memory for the token ids of known words.
+CACHED_BYTES = 1 << 25
 ASCII_WORD = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
 
 
@@ -51,17 +52,18 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.places, self.used = {}, 0
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(1 << 16, np.uint32)
+        """Start without known words: sorted hashes, each one's place, and the places' ranges of ids."""
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, hashes: list[int], words: list[str]) -> None:
-        """Add the ids of new words; those of letters only are encoded many at a time."""
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add the ids of new words, whose hashes ascend; those of letters only are encoded many at a time."""
         # Some letters turn into a letter and a mark, which the tokenizer parts; a sigma depends on its place.
-        plain = [word.isalpha() and (word.isascii() or ("Σ" not in word and normalize("NFC", word.lower()).isalpha())) for word in words]
-        letters, others = list(compress(words, plain)), [word for word, x in zip(words, plain, strict=True) if not x]
+        plain = np.array([word.isalpha() and (word.isascii() or ("Σ" not in word and normalize("NFC", word.lower()).isalpha())) for word in words])
+        letters, others = list(compress(words, plain)), list(compress(words, ~plain))
         found = []
         for low in range(0, len(letters), 256):
             ids = np.array(self.encode([" ".join(letters[low:low + 256])])[0], np.uint32)
@@ -69,13 +71,12 @@ class WordTokens:
         each = self.encode(others)
         found.append((np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each))))
         ids, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
-        while self.used + len(ids) >= len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[self.used:self.used + len(ids)] = ids
-        ordered = chain(compress(hashes, plain), (key for key, x in zip(hashes, plain, strict=True) if not x))
-        self.places.update(zip(ordered, range(len(self.places), len(self.places) + len(sizes)), strict=True))
-        self.starts = np.concatenate((self.starts, self.used + np.cumsum(sizes)))
-        self.used += len(ids)
+        places = np.empty(len(words), np.int32)
+        places[np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))] = np.arange(len(words)) + len(self.known)
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.places = np.insert(self.known, at, hashes), np.insert(self.places, at, places)
+        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes)))
+        self.ids = np.concatenate((self.ids, ids))
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a run, and each text's range of them."""
@@ -84,17 +85,15 @@ class WordTokens:
         marked = (ends - starts > 1) & (self.marks[last] > 0) & ASCII_WORD[data[ends - 2]]
         ends = ends - marked
         hashes, first, back = np.unique(self.hasher(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.places) > CACHED_WORDS:
+        if self.known.nbytes + self.places.nbytes + self.starts.nbytes + self.ids.nbytes > CACHED_BYTES:
             self.forget()
-        hashes = hashes.tolist()
-        new = [k for k, known in enumerate(map(self.places.__contains__, hashes)) if not known]
-        if new:
-            raw = data.tobytes()
-            self.learn([hashes[k] for k in new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
-        place = np.fromiter(map(self.places.__getitem__, hashes), np.int64, len(hashes))[back]
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        if len(new):
+            self.learn(hashes[new], [data[a:b].tobytes().decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
+        place = self.places[np.searchsorted(self.known, hashes)][back]
         begin, sizes = self.starts[place], self.starts[place + 1] - self.starts[place] + marked
         stops = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[np.arange(stops[-1]) + np.repeat(begin - stops[:-1], sizes)]
+        ids = self.ids.take(np.arange(stops[-1]) + np.repeat(begin - stops[:-1], sizes), mode="clip")  # a mark has no id of its own yet
         ids[stops[1:][marked] - 1] = self.marks[last[marked]]
         return ids, stops[ranges]
 
