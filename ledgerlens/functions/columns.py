@@ -57,3 +57,8 @@ def count_true(conds: Sequence[Column]) -> Column:
 def clip(c: Column, lo: float, hi: float) -> Column:
     """Clip to [lo, hi], NULL staying NULL."""
     return F.when(c.isNull(), null_double()).otherwise(F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
+
+
+def trimmed(text: Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .metrics import ranking_metrics
+from .metrics import comparable, ranking_metrics
 from .ordering import average_rank01, cumulative_counts, exact_quantiles, fill_with_group_median
 
 Q_GRID = (0.85, 0.90, 0.95, 0.97, 0.98)
@@ -115,7 +115,7 @@ def calibrate_search(valid_grid: DataFrame, valid_rank: DataFrame, train_has: Da
     m = m.withColumn("_order", qpos * 100 + gpos)
     best = (m.groupBy("detector")
             .agg(F.max_by(F.struct("q", "gamma", "auprc"),
-                          F.struct(F.coalesce("auprc", F.lit(-1.0)), -F.col("_order"))).alias("b")))
+                          F.struct(comparable("auprc"), -F.col("_order"))).alias("b")))
     fallback = ranking_metrics(valid_rank, ["detector"], "rank01", "target").select(
         "detector", F.col("auprc").alias("_rank_ap"))
     return (train_has.join(best, "detector", "left").join(fallback, "detector", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from ..functions.columns import null_double, clean
+from ..functions.columns import null_double, clean, trimmed
 from ..functions.panel import is_panel, numeric_columns, static_numeric_columns, string_columns
 
 # Numeric "not available" codes of the static loan fields.
@@ -47,12 +47,12 @@ def sentinel_numeric(df: DataFrame, sentinels=NUMERIC_SENTINELS) -> DataFrame:
 def categorical_clean(name: str) -> Column:
     c = F.col(name)
     if name in CATEGORICAL_SENTINEL_COLUMNS:
-        return F.when(F.trim(c).isin(*CATEGORICAL_CODES), F.lit(None).cast("string")).otherwise(c)
+        return F.when(trimmed(c).isin(*CATEGORICAL_CODES), F.lit(None).cast("string")).otherwise(c)
     return c
 
 
 def categorical_sentinel_flag(name: str) -> Column:
-    return F.when(F.trim(F.col(name)).isin(*CATEGORICAL_CODES), 1).otherwise(0)
+    return F.when(trimmed(F.col(name)).isin(*CATEGORICAL_CODES), 1).otherwise(0)
 
 
 def sentinel_categorical(df: DataFrame) -> DataFrame:

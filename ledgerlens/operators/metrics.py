@@ -15,12 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ordering import cumulative_counts, fill_with_group_median
 
 
+def comparable(metric: str) -> Column:
+    """A metric for finding the best row: sums differ in their last bits with the order of addition, which must not decide ties."""
+    return F.coalesce(F.round(metric, 9), F.lit(-1.0))
+
+
 def ranking_metrics(df: DataFrame, keys: Sequence[str], score: str = "score",
                     label: str = "target") -> DataFrame:
     """``keys, positives, negatives, auprc, auroc, best_f1, threshold`` per group.

@@ -411,9 +411,11 @@ def nystroem_map(landmarks: np.ndarray, gamma: float, floor: float = 1e-10):
 
 
 def fit_one_class_svm(train: DataFrame, vec: str, nu: float = 0.03, landmarks: int = 256,
-                      steps: int = 60, seed: int = SEED):
+                      steps: int = 60, seed: int = SEED, kernel: str = "rbf"):
     """Primal one-class SVM on Nystroem features by full-batch subgradient steps.
 
+    With ``kernel='linear'`` the columns themselves are the features.
+
     Each step is one Spark job: every partition returns the sum of the
     feature rows under the margin and their count; the driver updates the
     weights (landmark-sized). The offset is then the ``nu`` quantile of the
@@ -421,12 +423,15 @@ def fit_one_class_svm(train: DataFrame, vec: str, nu: float = 0.03, landmarks: i
     """
     from ..operators.ordering import exact_quantiles
     d = len(train.select(vec).first()[vec])
-    mom = train.select(F.explode(vec).alias("x")).agg(F.var_pop("x").alias("v")).first()["v"] or 1.0
-    gamma = 1.0 / (d * mom) if mom > 0 else 1.0 / d
-    picks = (train.select("id", vec, F.xxhash64("id", F.lit(seed)).alias("_h"))
-             .orderBy("_h", "id").limit(landmarks).collect())
-    phi = nystroem_map(np.array([r[vec] for r in picks], dtype=float), gamma)
-    m = len(picks)
+    if kernel == "linear":
+        phi, m = (lambda x: x), d
+    else:
+        mom = train.select(F.explode(vec).alias("x")).agg(F.var_pop("x").alias("v")).first()["v"] or 1.0
+        gamma = 1.0 / (d * mom) if mom > 0 else 1.0 / d
+        picks = (train.select("id", vec, F.xxhash64("id", F.lit(seed)).alias("_h"))
+                 .orderBy("_h", "id").limit(landmarks).collect())
+        phi = nystroem_map(np.array([r[vec] for r in picks], dtype=float), gamma)
+        m = len(picks)
     n = train.count()
     w, rho = np.zeros(m), 0.0
 

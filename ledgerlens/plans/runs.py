@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import trimmed
 from ..sources.loans import baseline_runs
 
 
 def family(model: F.Column) -> F.Column:
     """Detector family: model text before the first '(' (trimmed), or the whole model."""
-    return F.trim(F.substring_index(model, "(", 1))
+    return trimmed(F.substring_index(model, "(", 1))
 
 
 def best_per_algorithm(spark: SparkSession, data_dir: str) -> DataFrame:

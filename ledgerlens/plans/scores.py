@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import clean
 from ..operators import calibration as cal
 from ..operators import fusion as fu
-from ..operators.metrics import ranking_metrics
+from ..operators.metrics import comparable, ranking_metrics
 from ..operators.ordering import average_rank01, cumulative_counts, fill_with_group_median
 from ..session import materialize, work_dir
 from ..sources.loans import DETECTORS, detector_scores, loans
@@ -196,7 +196,7 @@ def fusion_search(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """All candidates scored on valid; the earliest best is applied to test and written."""
     cands = materialize(fusion_candidates(spark, data_dir))
     m = ranking_metrics(cands.where(F.col("split") == "valid"), ["candidate", "position"], "score", "target")
-    best = m.agg(F.max_by("position", F.struct(F.coalesce("auprc", F.lit(-1.0)), -F.col("position")))).first()[0]
+    best = m.agg(F.max_by("position", F.struct(comparable("auprc"), -F.col("position")))).first()[0]
     result = m.select("candidate", F.col("position").cast("int").alias("position"), "auprc", "auroc",
                       (F.col("position") == F.lit(best)).alias("chosen"))
     out_dir = out_dir or work_dir(spark, "fusion_search")
