@@ -88,6 +88,28 @@ def applicable(df: DataFrame) -> Column:
     return cond
 
 
+def monthly_shortfall(df: DataFrame, keep: Sequence[str] = KEEP) -> tuple[DataFrame, list[int]]:
+    """``keep``, ``_ok`` (applicable), and per month t expected ``_e``, repaid ``_o`` and missing share ``_s``."""
+    keep = list(keep)
+    flagged = df.select(*keep, applicable(df).alias("_ok"), *[c for c in df.columns if c not in keep])
+    staged, months = with_expected_principal(flagged, keep + ["_ok"])
+    paid = {t: F.greatest(F.col(f"_b{t - 1}") - F.col(f"_b{t}"), F.lit(0.0)) for t in months}
+    terms = []
+    for t in months:
+        e = F.col(f"_e{t}")
+        share = F.least(F.greatest((e - paid[t]) / (F.abs(e) + EPS), F.lit(0.0)), F.lit(1.0))
+        known = e.isNotNull() & F.col(f"_b{t - 1}").isNotNull() & F.col(f"_b{t}").isNotNull()
+        terms += [e, paid[t].alias(f"_o{t}"), F.when(known, share).alias(f"_s{t}")]
+    return staged.select(*keep, "_ok", *terms), months
+
+
+def shortfall_signals(months: Sequence[int]) -> tuple[Column, Column, Column]:
+    """Mean shortfall and the shares of months above 0.7 and 0.5, over ``_s`` of these months."""
+    s = [F.col(f"_s{t}") for t in months]
+    signals = F.when(all_not_null(s), row_mean(s)), count_true([x > 0.7 for x in s]) / float(len(s)), count_true([x > 0.5 for x in s]) / float(len(s))
+    return tuple(F.when(F.col("_ok"), x).otherwise(F.lit(0.0)) for x in signals)
+
+
 def with_shortfall(df: DataFrame, keep: Sequence[str] = KEEP) -> DataFrame:
     """``keep`` plus the four shortfall signals of each loan.
 
@@ -95,26 +117,9 @@ def with_shortfall(df: DataFrame, keep: Sequence[str] = KEEP) -> DataFrame:
     actually repaid; the mean is NULL if any month is NULL, the shares count a
     NULL month as not short. Loans that are not fixed-rate amortising get 0.
     """
-    keep = list(keep)
-    flagged = df.select(*keep, applicable(df).alias("_ok"), *[c for c in df.columns if c not in keep])
-    staged, months = with_expected_principal(flagged, keep + ["_ok"])
-    terms = []
-    for t in months:
-        e, b0, b1 = F.col(f"_e{t}"), F.col(f"_b{t - 1}"), F.col(f"_b{t}")
-        paid = F.greatest(b0 - b1, F.lit(0.0))
-        s = F.least(F.greatest((e - paid) / (F.abs(e) + EPS), F.lit(0.0)), F.lit(1.0))
-        terms.append(F.when(e.isNotNull() & b0.isNotNull() & b1.isNotNull(), s).alias(f"_s{t}"))
-    monthly = staged.select(*keep, "_ok", *terms)
-    s_cols = [F.col(f"_s{t}") for t in months]
-    k = float(len(s_cols))
-    ok = F.col("_ok")
-    mean = F.when(all_not_null(s_cols), row_mean(s_cols))
-    return monthly.select(
-        *keep,
-        F.when(ok, mean).otherwise(F.lit(0.0)).alias("amort_short_mean"),
-        F.when(ok, count_true([x > 0.7 for x in s_cols]) / k).otherwise(F.lit(0.0)).alias("amort_short_70"),
-        F.when(ok, count_true([x > 0.5 for x in s_cols]) / k).otherwise(F.lit(0.0)).alias("amort_short_50"),
-        F.when(ok, 0).otherwise(1).alias("amort_mask_not_applicable"))
+    monthly, months = monthly_shortfall(df, keep)
+    return monthly.select(*keep, *[x.alias(n) for x, n in zip(shortfall_signals(months), SHORTFALL_COLUMNS, strict=True)],
+                          F.when(F.col("_ok"), 0).otherwise(1).alias("amort_mask_not_applicable"))
 
 
 def amort_shortfall(df: DataFrame) -> DataFrame:

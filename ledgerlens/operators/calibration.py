@@ -109,13 +109,7 @@ def calibrated_grid(probs: DataFrame, gamma_grid: Sequence[float] = GAMMA_GRID)
 def calibrate_search(valid_grid: DataFrame, valid_rank: DataFrame, train_has: DataFrame,
                      q_grid: Sequence[float] = Q_GRID, gamma_grid: Sequence[float] = GAMMA_GRID) -> DataFrame:
     """First (q, gamma) in grid order with the highest validation average precision, per detector."""
-    m = ranking_metrics(valid_grid, ["detector", "q", "gamma"], "p", "target")
-    qpos = F.array_position(F.array(*[F.lit(float(q)) for q in q_grid]), F.col("q"))
-    gpos = F.array_position(F.array(*[F.lit(float(g)) for g in gamma_grid]), F.col("gamma"))
-    m = m.withColumn("_order", qpos * 100 + gpos)
-    best = (m.groupBy("detector")
-            .agg(F.max_by(F.struct("q", "gamma", "auprc"),
-                          F.struct(comparable("auprc"), -F.col("_order"))).alias("b")))
+    best = best_grid_points(valid_grid, [], q_grid, gamma_grid)
     fallback = ranking_metrics(valid_rank, ["detector"], "rank01", "target").select(
         "detector", F.col("auprc").alias("_rank_ap"))
     return (train_has.join(best, "detector", "left").join(fallback, "detector", "left")
@@ -123,3 +117,14 @@ def calibrate_search(valid_grid: DataFrame, valid_rank: DataFrame, train_has: Da
                     F.when(F.col("has_value"), F.col("b.q")).alias("q"),
                     F.when(F.col("has_value"), F.col("b.gamma")).alias("gamma"),
                     F.when(F.col("has_value"), F.col("b.auprc")).otherwise(F.col("_rank_ap")).alias("auprc")))
+
+
+def best_grid_points(valid_grid: DataFrame, keys: Sequence[str], q_grid: Sequence[float] = Q_GRID,
+                     gamma_grid: Sequence[float] = GAMMA_GRID) -> DataFrame:
+    """``keys, detector, b``: the first grid point (q, gamma, auprc) with the highest average precision."""
+    m = ranking_metrics(valid_grid, [*keys, "detector", "q", "gamma"], "p", "target")
+    qpos = F.array_position(F.array(*[F.lit(float(q)) for q in q_grid]), F.col("q"))
+    gpos = F.array_position(F.array(*[F.lit(float(g)) for g in gamma_grid]), F.col("gamma"))
+    m = m.withColumn("_order", qpos * 100 + gpos)
+    return (m.groupBy(*keys, "detector")
+            .agg(F.max_by(F.struct("q", "gamma", "auprc"), F.struct(comparable("auprc"), -F.col("_order"))).alias("b")))

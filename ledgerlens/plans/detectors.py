@@ -10,6 +10,7 @@ as column expressions where they suffice and as NumPy over Arrow batches
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -410,9 +411,14 @@ def nystroem_map(landmarks: np.ndarray, gamma: float, floor: float = 1e-10):
     return phi
 
 
-def fit_one_class_svm(train: DataFrame, vec: str, nu: float = 0.03, landmarks: int = 256,
+def fit_one_class_svm(train: DataFrame, vec: str, nu: float = 0.03, **options):
+    """The decision function and offset of ``fit_one_class_svms`` for one ``nu``."""
+    return fit_one_class_svms(train, vec, [nu], **options)[0]
+
+
+def fit_one_class_svms(train: DataFrame, vec: str, nus: Sequence[float], landmarks: int = 256,
                       steps: int = 60, seed: int = SEED, kernel: str = "rbf"):
-    """Primal one-class SVM on Nystroem features by full-batch subgradient steps.
+    """Primal one-class SVMs, one per ``nu``, on Nystroem features by full-batch subgradient steps.
 
     With ``kernel='linear'`` the columns themselves are the features.
 
@@ -433,34 +439,35 @@ def fit_one_class_svm(train: DataFrame, vec: str, nu: float = 0.03, landmarks: i
         phi = nystroem_map(np.array([r[vec] for r in picks], dtype=float), gamma)
         m = len(picks)
     n = train.count()
-    w, rho = np.zeros(m), 0.0
+    nu = np.array(nus, dtype=float)
+    w, rho = np.zeros((len(nu), m)), np.zeros(len(nu))
 
     def step_fn(w_now, rho_now):
         def run(batches):
-            s, c = np.zeros(m), 0
+            s, c = np.zeros((len(nu), m)), np.zeros(len(nu), int)
             for pdf in batches:
                 if pdf.empty:
                     continue
                 f = phi(np.stack(pdf[vec].to_numpy()).astype(float))
-                under = f @ w_now < rho_now
-                s += f[under].sum(axis=0)
-                c += int(under.sum())
-            yield pd.DataFrame({"s": [s.tolist()], "c": [c]})
+                under = f @ w_now.T < rho_now
+                s += under.T.astype(float) @ f
+                c += under.sum(axis=0)
+            yield pd.DataFrame({"s": [s.ravel().tolist()], "c": [c.tolist()]})
         return run
     rows = materialize(train.select(vec))
     for t in range(1, steps + 1):
-        parts = rows.mapInPandas(step_fn(w, rho), "s array<double>, c long").collect()
-        s = np.sum([np.asarray(p["s"]) for p in parts], axis=0)
-        c = sum(p["c"] for p in parts)
+        parts = rows.mapInPandas(step_fn(w, rho), "s array<double>, c array<long>").collect()
+        s = np.sum([np.asarray(p["s"]) for p in parts], axis=0).reshape(w.shape)
+        c = np.sum([np.asarray(p["c"]) for p in parts], axis=0)
         eta = 1.0 / np.sqrt(t)
-        w = w - eta * (w - s / (nu * n))
+        w = w - eta * (w - s / (nu * n)[:, None])
         rho = rho - eta * (-1.0 + c / (nu * n))
 
-    def decision(x: np.ndarray) -> np.ndarray:
-        return phi(x) @ w
-    dec = decision_table(train.select("id", "split", vec), vec, decision)
-    rho = exact_quantiles(dec, [], "score", [nu], "offset").first()["offset"]
-    return decision, float(rho)
+    def fitted(k: int):
+        decision = lambda x: phi(x) @ w[k]
+        table = decision_table(train.select("id", "split", vec), vec, decision)
+        return decision, float(exact_quantiles(table, [], "score", [float(nu[k])], "offset").first()["offset"])
+    return [fitted(k) for k in range(len(nu))]
 
 
 def decision_table(table: DataFrame, vec: str, decision) -> DataFrame:

@@ -8,7 +8,7 @@ driver loop. Per-loan intermediate tables are checkpointed once per job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean
@@ -185,11 +185,14 @@ def fuse_ap_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def fusion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long ``candidate, position, id, split, target, score`` over valid and test loans."""
     wide, c = calibrated_wide(spark, data_dir)
-    inv = fu.weighted_sum(invcov_weights(c), DETECTORS)
-    cands = fu.candidate_columns(ANCHOR, _others(), inv)
-    rows = [F.struct(F.lit(name).alias("candidate"), F.lit(i + 1).alias("position"), col.alias("score"))
-            for i, (name, col) in enumerate(cands)]
-    return wide.where(F.col("split") != "train").select("id", "split", "target", F.inline(F.array(*rows)))
+    return wide.where(F.col("split") != "train").select("id", "split", "target", candidate_rows(invcov_weights(c)))
+
+
+def candidate_rows(weights: list[float]) -> Column:
+    """Rows ``candidate, position, score`` of all candidates from a loan's calibrated scores."""
+    cands = fu.candidate_columns(ANCHOR, _others(), fu.weighted_sum(weights, DETECTORS))
+    return F.inline(F.array(*(F.struct(F.lit(name).alias("candidate"), F.lit(i + 1).alias("position"), col.alias("score"))
+                              for i, (name, col) in enumerate(cands))))
 
 
 def fusion_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

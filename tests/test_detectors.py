@@ -84,3 +84,28 @@ def test_one_class_svm_flags_planted_outliers(spark):
     score = rho - decision(x)
     assert np.mean(score[:400] > 0) <= 0.08
     assert score[500:].min() > np.quantile(score[400:500], 0.9)
+
+
+def test_robust_fit_escapes_a_cluster_that_misleads_the_classical_fit(spark):
+    """From the classical fit, steps end between two clusters; random starts find the larger one."""
+    from ledgerlens.plans.neighbors import robust_covariance_fit
+
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(size=(600, 4)), rng.normal(size=(400, 4)) + [6, 6, 0, 0]])
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "id long, v array<double>")
+    mean, cov = robust_covariance_fit(df, 4, support=0.52)
+    assert np.abs(mean).max() < 0.3
+    assert np.abs(cov - np.eye(4)).max() < 0.4
+    classical, _ = robust_covariance_fit(df, 4, support=0.52, starts=0, sample=1)
+    assert np.abs(classical).max() > 1
+
+
+def test_moments_merge_over_many_partitions(spark):
+    from ledgerlens.operators.linalg import mean_and_covariance
+
+    x = np.random.default_rng(3).normal(size=(900, 5)) * [1, 10, 1e-3, 5, 2] + 1e4
+    df = spark.createDataFrame([(r.tolist(),) for r in x], "v array<double>").repartition(90)
+    mean, cov, n = mean_and_covariance(df, "v", 5)
+    assert n == 900
+    assert np.allclose(mean, x.mean(0))
+    assert np.allclose(cov, np.cov(x, rowvar=False), rtol=1e-6, atol=1e-9)
