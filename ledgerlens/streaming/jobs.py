@@ -20,7 +20,7 @@ from ..functions.columns import clean
 from ..operators import amortization as am
 from ..operators.scaling import ScalingState
 from ..plans.features import amort_score_column, shortfall_state
-from ..sources.sinks import _fs_exists
+from ..sources.sinks import path_exists
 
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame:
@@ -42,12 +42,12 @@ def utc_day(column: str) -> Column:
 
 def _sink_ids(spark: SparkSession, sink: str) -> DataFrame | None:
     # With the schema given, a sink that holds no finished file yet (a first write was cut off) reads as empty.
-    return spark.read.schema("id long").parquet(sink) if _fs_exists(spark, sink) else None
+    return spark.read.schema("id long").parquet(sink) if path_exists(spark, sink) else None
 
 
 def _saved_state(spark: SparkSession, data_dir: str, path: str) -> ScalingState:
     """The stream's scaling state: fitted at its first start, reloaded at later ones."""
-    if not _fs_exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         # Appending is safe after a cut-off write: the rows are keyed by column.
         shortfall_state(spark, data_dir).to_frame(spark).coalesce(1).write.mode("append").parquet(path)
     return ScalingState.load(spark, path, sentinels={})
