@@ -411,9 +411,9 @@ def nystroem_map(landmarks: np.ndarray, gamma: float, floor: float = 1e-10):
     return phi
 
 
-def fit_one_class_svm(train: DataFrame, vec: str, nu: float = 0.03, **options):
+def fit_one_class_svm(train: DataFrame, vec: str, nu: float = 0.03, landmarks: int = 256, **options):
     """The decision function and offset of ``fit_one_class_svms`` for one ``nu``."""
-    return fit_one_class_svms(train, vec, [nu], **options)[0]
+    return fit_one_class_svms(train, vec, [nu], landmarks, **options)[0]
 
 
 def fit_one_class_svms(train: DataFrame, vec: str, nus: Sequence[float], landmarks: int = 256,
