@@ -22,6 +22,30 @@ def test_blocks_without_an_article():
     assert main_text(page) == f"Heading\n{PROSE}\nShort.\n{PROSE}"
 
 
+def test_optional_and_self_closed_tags():
+    assert main_text(f"<html><head><title>Name</title><meta charset=utf-8><body><article><p>{PROSE}</article>") == PROSE
+    assert main_text(f'<article><p>One</p><svg class="icon" viewBox="0 0 1 1"/><p>{PROSE}</p><svg><path d="M0"/><text>no</text></svg><p>Two</article>') == f"One\n{PROSE}\nTwo"
+    assert main_text(f'<article><p class="notice">Read this notice<p>{PROSE}<ul><li class=ad>Buy<li>Item</ul><p>Last</article>') == f"{PROSE}\nItem\nLast"
+    assert main_text(f"<article><p>{PROSE}<button>Press</button><select><option>1</select></p><p>Next</p></article>") == f"{PROSE}\nNext"
+
+
+def test_marks_count_in_class_id_and_role_only():
+    page = f"""<article><p>{PROSE} <a href="/x?id=12&ref=related">See also</a></p><p data-id="share">Kept</p><p title='class="ad"'>Kept too</p><p ID = sidebar>Gone</p></article>"""
+    assert main_text(page) == f"{PROSE} See also\nKept\nKept too"
+
+
+def test_texts_without_known_stop_words():
+    russian = "Это текст статьи, которую написали для проверки, и она продолжается ещё довольно долго, до самого конца."
+    links = "".join(f'<li><a href="/{i}">Ссылка на страницу {i}</a></li>' for i in range(5))
+    assert main_text(f"<body><ul>{links}</ul><div><p>{russian}</p><p>{russian}</p></div><ul>{links}</ul>") == f"{russian}\n{russian}"
+    code = "for (int i = 0; i &lt; n; ++i) { total += values[i] * weights[i]; } printf(total); return total;"
+    assert main_text(f"<div><p>{PROSE}</p><pre>{code}</pre><p>{PROSE}</p></div>") == f"{PROSE}\n{html.unescape(code)}\n{PROSE}"
+
+
+def test_time_grows_with_the_page():
+    assert main_text("<article>" + "<b>" * 100_000 + "</i>" * 100_000 + "<p>" * 100_000 + PROSE) == PROSE
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (None, None, "", "x"), (2, "u", "<p>" + PROSE + " <b" * 3, "x"), (3, "u", "<article>only this", "x"), (4, "u", "<div>" * 20_000 + PROSE, "x"), (5, "u", '<a href="' * 3000, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
