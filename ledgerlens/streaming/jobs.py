@@ -23,12 +23,20 @@ from ..plans.features import amort_score_column, shortfall_state
 from ..sources.sinks import path_exists
 
 
-def _file_stream(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame:
-    """Stream a Parquet folder, or one Parquet file (read as its folder filtered to that name)."""
+#: A micro-batch takes files up to this size together: its fixed cost, state commits above all, is then paid per size.
+BATCH_BYTES = 1 << 28
+
+
+def _file_stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
+    """Stream a Parquet folder, or one Parquet file (read as its folder filtered to that name).
+
+    A micro-batch reads ``max_files`` files, or ``BATCH_BYTES`` of them if no number is given.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -54,7 +62,7 @@ def _saved_state(spark: SparkSession, data_dir: str, path: str) -> ScalingState:
 
 
 def score_new_loans(spark: SparkSession, data_dir: str, test_dir: str, out_dir: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``test_dir`` through the anchor score into ``out_dir/scores``."""
     state = _saved_state(spark, data_dir, f"{out_dir}/scaling_state")
     schema = spark.read.parquet(test_dir).schema
@@ -67,7 +75,8 @@ def score_new_loans(spark: SparkSession, data_dir: str, test_dir: str, out_dir:
         fresh = batch.dropDuplicates(["id"])
         seen = _sink_ids(batch.sparkSession, sink)
         if seen is not None:
-            fresh = fresh.join(seen, "id", "left_anti")
+            # The sink grows without bound, so its ids must not be broadcast.
+            fresh = fresh.join(seen.hint("merge"), "id", "left_anti")
         fresh.write.mode("append").parquet(sink)
 
     query = (scored.writeStream.foreachBatch(write_batch)
@@ -76,7 +85,7 @@ def score_new_loans(spark: SparkSession, data_dir: str, test_dir: str, out_dir:
     return spark.read.parquet(sink)
 
 
-def monitor_scores(spark: SparkSession, feed_dir: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def monitor_scores(spark: SparkSession, feed_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily rows, mean anchor score and missing anchor scores per split, from the score feed stream."""
     schema = spark.read.parquet(feed_dir).schema
     sink = f"{out_dir}/daily"

@@ -130,3 +130,13 @@ def test_a_restarted_stream_reuses_its_scaling_state(spark, tmp_path):
     state = ScalingState.fit(spark.createDataFrame([(1.0,), (3.0,)], "x double"), ["x"])
     state.save(spark, f"{tmp_path}/state")
     assert _saved_state(spark, f"{tmp_path}/no-train-table", f"{tmp_path}/state").rows == state.rows
+
+
+def test_a_micro_batch_takes_many_small_files(spark, tmp_path):
+    from ledgerlens.streaming.jobs import monitor_scores
+
+    day = datetime.datetime(2026, 3, 1, 12)
+    rows = [(i, "test", float(i), day) for i in range(12)]
+    spark.createDataFrame(rows, "loan_id long, split string, amort double, scored_at timestamp").repartition(6).write.parquet(f"{tmp_path}/feed")
+    assert [(r.rows, r.amort_mean) for r in monitor_scores(spark, f"{tmp_path}/feed", f"{tmp_path}/out").collect()] == [(12, 5.5)]
+    assert len([f for f in (tmp_path / "out" / "checkpoint" / "commits").iterdir() if f.name.isdigit()]) == 1
