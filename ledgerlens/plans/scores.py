@@ -60,15 +60,19 @@ def tail_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 class Calibration:
     """All calibration intermediates of one job, each materialised once."""
 
-    def __init__(self, long: DataFrame, detectors=DETECTORS):
-        """``long`` holds ``id, split, target, detector, score`` for the named detectors."""
+    def __init__(self, long: DataFrame, detectors=DETECTORS, train_tails: bool = False):
+        """``long`` holds ``id, split, target, detector, score`` for the named detectors.
+
+        Train scores are calibrated by their ECDF: they get tail probabilities only with ``train_tails``.
+        """
         self.long = long
         self.detectors = list(detectors)
         filled = materialize(cal.score_fill(self.long))
         self.ranked = materialize(cal.rank01(self.long, filled))
         self.ecdf = materialize(cal.train_ecdf(self.long, filled).select("id", "detector", "ecdf"))
         self.tails = materialize(cal.tail_fit(self.long))
-        base = self.ranked.join(self.ecdf, ["id", "detector"])
+        tailed = self.ranked if train_tails else self.ranked.where(F.col("split") != "train")
+        base = tailed.join(self.ecdf, ["id", "detector"])
         self.probs = materialize(cal.tail_probability(base, self.tails))
         self.train_has = cal.has_values(self.long.where(F.col("split") == "train"), ["detector"])
 
@@ -93,7 +97,7 @@ class Calibration:
 
 
 def tail_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Calibration(score_long(spark, data_dir))
+    c = Calibration(score_long(spark, data_dir), train_tails=True)
     return c.probs.select("id", "split", "detector", "q", "prob")
 
 

@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import calibration
+from ledgerlens.operators.ordering import cumulative_counts
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +73,13 @@ def test_calibration_steps(spark, scores):
     for r in calibration.tail_probability(ranked, fitted).collect():
         assert r.prob == pytest.approx(probs.pop((r.detector, r.id, r.q)), abs=1e-9)
     assert not probs
+
+
+def test_cumulative_counts_find_buckets_with_compiled_comparisons(spark):
+    x = np.random.default_rng(3).integers(0, 400, 900).astype(float)
+    x[:3] = np.inf, -np.inf, 0.0
+    df = spark.createDataFrame([("a", float(v)) for v in x], "k string, x double")
+    for buckets in (2, 5, 64):
+        out = cumulative_counts(df, ["k"], "x", {"n": F.lit(1)}, buckets)
+        assert "lambdafunction" not in out._jdf.queryExecution().optimizedPlan().toString()
+        assert {r["x"]: r["below_n"] for r in out.collect()} == {v: int((x < v).sum()) for v in x}
