@@ -4,9 +4,9 @@ Documents with equal shingle sets count as one. Each remaining set is posted und
 its rarest coordinate-value pairs only: two signatures that agree in MATCHES places
 must share one of those (prefix filter), and pairs that a list of common values would
 add are skipped. In each list every set is first compared with one hub. Sets around a
-hub that this leaves in different components are then compared across them, so that a
-large group costs little and no link is lost. Signatures filter these pairs and the
-full sets confirm them.
+hub that this leaves in different components are then joined by what sets them apart
+from the hub, so that a large group costs little and no link is lost. The full sets
+confirm all pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from ledgerlens.llm.shared import HashArrays, array_folder, load_array, save_arr
 COORDINATES = 48
 #: Equal coordinates that a pair needs: 4 standard deviations below the mean at a similarity of 0.8.
 MATCHES = 27
+#: 64-bit words of a set's parity bits.
+PARITIES = 4
 FLUSH = 1 << 22
 SPACE_FREE = ~SPACE
 
@@ -91,8 +93,7 @@ def postings(sets: DataFrame) -> DataFrame:
             keys, n = np.unique(coordinate_keys(batch.column(0)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["id", "n"])
 
-    counts = sets.select("signature").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where("n > 1")
-    common = write_ids(stage(counts, "common-coordinates"), ("n",))
+    common = common_ids(sets.select("signature").mapInArrow(count, "id long, n long"), "common-coordinates")
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +128,13 @@ def write_ids(rows: DataFrame, fields: tuple[str, ...] = ()) -> HashArrays:
     return HashArrays(folder, bits, fields)
 
 
+def common_ids(counts: DataFrame, name: str) -> HashArrays:
+    """The total ``n`` of each id that was counted more than once."""
+    return write_ids(stage(counts.groupBy("id").agg(F.sum("n").alias("n")).where("n > 1"), name), ("n",))
+
+
 class SetStore:
-    """Signatures and full shingle sets of chosen documents, in mapped arrays."""
+    """Full shingle sets of chosen documents, in mapped arrays."""
 
     def __init__(self, docs: DataFrame, ids: DataFrame, words: int) -> None:
         self.folder = array_folder(docs.sparkSession, "shingle-sets")
@@ -146,10 +152,9 @@ class SetStore:
                 ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
                 chosen = np.flatnonzero(wanted.contains(id_hashes(ids)) & batch.column(0).is_valid().to_numpy(zero_copy_only=False))
                 for row, made in zip(chosen, shingle_sets(batch.column(1).take(pa.array(chosen)), words, hasher), strict=True):
-                    record = np.concatenate((signature(made).view(np.uint64), made))
-                    rows.append((ids[row], part, number, size, len(record)))
-                    held.append(record)
-                    size += len(record)
+                    rows.append((ids[row], part, number, size, len(made)))
+                    held.append(made)
+                    size += len(made)
                     if size > FLUSH:
                         yield flush()
                         number, held, size, rows = number + 1, [], 0, []
@@ -159,45 +164,135 @@ class SetStore:
         written = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(write, "id long, part long, number long, start long, size long")
         self.places = write_ids(stage(written, "set-places"), ("part", "number", "start", "size"))
 
-    def compare(self, pairs: DataFrame, percent: int, links_only: bool = False) -> DataFrame:
-        """(a, b, distance, linked): Jaccard distance of the pairs' full sets, and whether it is small enough.
+    def reader(self) -> Callable[[np.ndarray], Callable[[int], np.ndarray]]:
+        """Gives the shingle sets of an array of ids, by row; a file is mapped once."""
+        files: dict[tuple[int, int], np.ndarray] = {}
 
-        With ``links_only``, signatures filter the pairs and only linked ones are returned.
-        """
-        folder, places = self.folder, self.places
+        def sets(ids: np.ndarray) -> Callable[[int], np.ndarray]:
+            found = np.stack(self.places.lookup(id_hashes(ids)), 1).astype(np.int64)
 
-        def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files: dict[tuple[int, int], np.ndarray] = {}
+            def one(row: int) -> np.ndarray:
+                part, number, start, size = found[row]
+                if (part, number) not in files:
+                    files[part, number] = load_array(self.folder, f"sets-{part}-{number}")
+                return files[part, number][start:start + size]
+            return one
+        return sets
 
-            def records(ids: np.ndarray) -> Callable[[int], np.ndarray]:
-                found = np.stack(places.lookup(id_hashes(ids)), 1).astype(np.int64)
-
-                def record(row: int) -> np.ndarray:
-                    part, number, start, size = found[row]
-                    if (part, number) not in files:
-                        files[part, number] = load_array(folder, f"sets-{part}-{number}")
-                    return files[part, number][start:start + size]
-                return record
-
-            head = COORDINATES // 2
+    def compare(self, pairs: DataFrame, percent: int) -> DataFrame:
+        """(a, b, linked): whether the pairs' full sets are similar enough."""
+        def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sets = self.reader()
             for batch in batches:
-                a, b = (records(batch.column(k).to_numpy()) for k in (0, 1))
-                keep, distances, linked = [], [], []
+                a, b = (sets(batch.column(k).to_numpy()) for k in (0, 1))
+                linked = []
                 for row in range(batch.num_rows):
-                    x, y = a(row), b(row)
-                    if links_only and np.count_nonzero(x[:head].view(np.uint32) == y[:head].view(np.uint32)) < MATCHES:
-                        continue
-                    both = np.sort(np.concatenate((x[head:], y[head:])))
+                    both = np.sort(np.concatenate((a(row), b(row))))
                     shared = np.count_nonzero(both[1:] == both[:-1])
-                    alike = bool(100 * shared >= percent * (len(both) - shared))
-                    if alike or not links_only:
-                        keep.append(row)
-                        distances.append(1 - shared / (len(both) - shared))
-                        linked.append(alike)
-                ends = batch.take(pa.array(keep, pa.int64()))
-                yield pa.RecordBatch.from_arrays([*ends.columns, pa.array(distances, pa.float64()), pa.array(linked, pa.bool_())], ["a", "b", "distance", "linked"])
+                    linked.append(bool(100 * shared >= percent * (len(both) - shared)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(linked, pa.bool_())], ["a", "b", "linked"])
+
+        return pairs.select("a", "b").mapInArrow(confirm, "a long, b long, linked boolean")
+
+    def differences(self, batch: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """What sets (second column) and their hubs (first column) don't share, some rows at a time.
+
+        Gives the rows, their sets' sizes and parities, how many shingles differ, how many of these have
+        keys, and the keys, made of hub and shingle. Shingles that only the hub has get keys, with the
+        lowest bit set, if the others are no more than a linked set may lack.
+        """
+        sets = self.reader()
+        hubs, others = (sets(batch.column(k).to_numpy()) for k in (0, 1))
+        salt = id_hashes(batch.column(0).to_numpy())
+        first, rows, keys, held = 0, [], [], 0
+        for row in range(batch.num_rows):
+            hub, made = hubs(row), others(row)
+            both = np.concatenate((hub, made))
+            order = np.argsort(both, kind="stable")
+            same = np.flatnonzero(np.diff(both[order].view(np.int64)) == 0)
+            alone = np.ones(len(both), bool)
+            alone[order[same]] = alone[order[same + 1]] = False
+            added, lacking = made[alone[len(hub):]], hub[alone[:len(hub)]]
+            own = [mix(added + salt[row]) & ~np.uint64(1)]
+            if percent * len(added) <= (100 - percent) * len(made):
+                own.append(mix(lacking + salt[row]) | np.uint64(1))
+            keys += own
+            rows.append((len(made), len(added) + len(lacking), sum(map(len, own)), *parity(made)))
+            held += rows[-1][2]
+            if held > FLUSH // 8 or row == batch.num_rows - 1:
+                values = np.array(rows)
+                yield np.arange(first, row + 1), values[:, 0], values[:, 3:], values[:, 1], values[:, 2], np.concatenate(keys)
+                first, rows, keys, held = row + 1, [], [], 0
+
+
+def parity(made: np.ndarray) -> np.ndarray:
+    """Bits that each shingle of a set flips: sets that differ in n shingles differ in n bits at most."""
+    odd = np.bincount((made >> np.uint64(32)).astype(np.int64) % (64 * PARITIES), minlength=64 * PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def with_company(around: DataFrame) -> DataFrame:
+    """The sets (a, id, component, signature) that share MATCHES coordinates or more with others around their hub."""
+    def keys(batch: pa.RecordBatch) -> np.ndarray:
+        return mix(coordinate_keys(batch.column("signature")) + id_hashes(batch.column("a").to_numpy())[:, None])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(keys(batch), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["id", "n"])
 
-        return pairs.select("a", "b").mapInArrow(confirm, "a long, b long, distance double, linked boolean")
+    common = common_ids(around.select("a", "signature").mapInArrow(count, "id long, n long"), "common-around-hubs")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = common.lookup(id_hashes(keys(batch).ravel()))[0].reshape(-1, COORDINATES)
+            yield batch.filter(pa.array(np.count_nonzero(n, axis=1) >= MATCHES))
+
+    return around.mapInArrow(keep, around.schema)
+
+
+def pairs_across(store: SetStore, around: DataFrame, percent: int) -> DataFrame:
+    """(a, b): pairs of sets around one hub (a, id, component) that may be linked though their components differ.
+
+    One of the two isn't linked with the hub, so their differences from the hub have a
+    shingle in common. Before the first such shingle, in an order that both share, stand
+    only shingles that one of them lacks. Linked sets have few of those, so each set is
+    posted under the start of its difference: shingles that the hub lacks come first, and
+rare ones before common ones.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, keys in store.differences(batch, percent):
+                found, n = np.unique(keys, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["id", "n"])
+
+    common = common_ids(around.select("a", "id").mapInArrow(count, "id long, n long"), "common-differences")
+    fields = ["at", "size", "differs", *(f"parity{k}" for k in range(PARITIES))]
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, sizes, parities, differs, keyed, keys in store.differences(batch, percent):
+                n, own = common.lookup(id_hashes(keys))[0], np.repeat(np.arange(len(rows)), keyed)
+                order = np.lexsort((keys, n, keys & np.uint64(1), own))
+                at = np.arange(len(keys)) - np.repeat(np.cumsum(keyed) - keyed, keyed)
+                taken = (n[order] > 0) & (percent * at <= (100 - percent) * sizes[own])
+                at, own = at[taken], own[taken]
+                ends = batch.take(pa.array(rows[own]))
+                values = [at, sizes[own], differs[own], *parities[own].T]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[order][taken].view(np.int64)), *ends.columns[1:], *(pa.array(np.ascontiguousarray(v)) for v in values)], ["key", "id", "component", *fields])
+
+    schema = ", ".join(f"{x} long" for x in ("key", "id", "component", *fields))
+    posted = stage(around.select("a", "id", "component").mapInArrow(post, schema), "posted-differences")
+    # Of two linked sets, one has the shingle in the first half of what it may be posted under.
+    early = posted.where(2 * percent * F.col("at") <= (100 - percent) * F.col("size"))
+    other = posted.select("key", *(F.col(x).alias(f"other_{x}") for x in ("id", "component", *fields)))
+    rest = F.abs(F.col("differs") - F.col("at") - F.col("other_differs") + F.col("other_at"))
+    flipped = sum(F.bit_count(F.col(f"parity{k}").bitwiseXOR(F.col(f"other_parity{k}"))) for k in range(PARITIES))
+    apart = F.greatest(F.col("at") + F.col("other_at") + rest, flipped.cast("long"))
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("other_size"))
+    once = (F.col("at") < F.col("other_at")) | ((F.col("at") == F.col("other_at")) & (F.col("id") < F.col("other_id")))
+    found = early.join(other, "key").where((F.col("component") != F.col("other_component")) & once & near)
+    return found.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -224,16 +319,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     compared = stage(store.compare(pairs, percent), "compared-pairs")
     links = compared.where("linked").select("a", "b")
 
-    # A hub's group may still hold several components: compare the sets outside the largest with all others.
-    # Distances obey the triangle inequality, so sets at too different distances from the hub can't be linked.
-    around = compared.select("a", F.col("b").alias("id"), "distance").unionByName(compared.select("a", F.col("a").alias("id"), F.lit(0.0).alias("distance")).distinct())
-    known = stage(around.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")), "labelled-sets")
-    sizes = known.groupBy("a", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("a").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1").select("a", F.col("most.component").alias("main"))
-    apart = known.join(largest, "a")
-    few = apart.where("component <> main").select("a", F.col("id").alias("b"), F.col("component").alias("own"), F.col("distance").alias("far"))
-    across = few.join(apart, "a").where((F.col("component") != F.col("own")) & (F.abs(F.col("distance") - F.col("far")) <= 1.000001 - percent / 100) & ((F.col("component") == F.col("main")) | (F.col("b") < F.col("id"))))
-    rest = store.compare(across.select(F.col("id").alias("a"), "b").distinct(), percent, links_only=True)
+    # A hub's group may still hold several components: look for links between them.
+    around = compared.select("a", F.col("b").alias("id")).join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    known = stage(around, "labelled-sets")
+    several = known.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("a")
+    apart = stage(known.join(several, "a").join(sets.select("id", "signature"), "id"), "sets-apart")
+    near = with_company(apart).drop("signature")
+    # Few narrow rows, but much work for each: more tasks than their bytes would make.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, known.count() // 4096)
+    across = pairs_across(store, stage(near.repartition(tasks), "sets-with-company"), percent)
+    rest = store.compare(across, percent).where("linked")
     labels = components(links.unionByName(rest.select("a", "b")))
 
     members = linked.select("doc_id", *alike).distinct().join(sets.select(*alike, "id"), alike)

@@ -3,7 +3,7 @@
 import random
 import re
 
-from ledgerlens.llm.near_duplicates import near_duplicate_documents, near_duplicates
+from ledgerlens.llm.near_duplicates import SetStore, near_duplicate_documents, near_duplicates
 
 
 def shingles(text, words):
@@ -71,3 +71,20 @@ def test_documents_table(spark, data_root):
     for name in ("odd", "sf0.01"):
         rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_root}/{name}/documents.parquet").select("doc_id", "text").collect()]
         assert result(near_duplicate_documents(spark, f"{data_root}/{name}")) == expected(rows, 2)
+
+
+def test_pairs_grow_with_the_rows(spark, monkeypatch):
+    """Texts that share much, but not enough to be linked, aren't all compared with each other."""
+    chance, counts, compare = random.Random(7), [], SetStore.compare
+
+    def counted(store, pairs, *args, **options):
+        counts.append(pairs.count())
+        return compare(store, pairs, *args, **options)
+
+    monkeypatch.setattr(SetStore, "compare", counted)
+    opening = " ".join(f"o{i}" for i in range(16))
+    rows = [(i, f"{opening} {' '.join(chance.choices([f'w{k}' for k in range(900)], k=5))}") for i in range(300)]
+    # Made-up near copies of some of them that the others must not hide.
+    rows += [(300 + i, f"{rows[7 * i][1]} end{i}") for i in range(40)]
+    assert result(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2)) == expected(rows, 2)
+    assert sum(counts) < 10 * len(rows)
