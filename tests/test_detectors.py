@@ -109,3 +109,29 @@ def test_moments_merge_over_many_partitions(spark):
     assert n == 900
     assert np.allclose(mean, x.mean(0))
     assert np.allclose(cov, np.cov(x, rowvar=False), rtol=1e-6, atol=1e-9)
+
+
+def test_projections_in_rounds_leave_only_scores(spark, monkeypatch):
+    from pathlib import Path
+
+    from ledgerlens.plans import detectors
+    from ledgerlens.session import checkpoint_root
+
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    x = np.random.default_rng(8).normal(size=(400, 12))
+    rows = [(i, ("train", "valid")[i % 2], 0, r.tolist()) for i, r in enumerate(x)]
+    table = spark.createDataFrame(rows, "id long, split string, target int, v array<double>")
+    mats = detectors.gaussian_matrices(12, 10, 3)
+
+    def scores():
+        found = detectors.projected_lof(table, "v", mats, 5, ["valid"]).collect()
+        return {(r.bag, r.id): r.score for r in found}
+
+    together = scores()
+    monkeypatch.setattr(detectors, "ROUND_BYTES", 1)
+    before = {f for f in root.rglob("*") if f.is_file()}
+    apart = scores()
+    left = sum(f.stat().st_size for f in root.rglob("*") if f.is_file() and f not in before)
+    assert apart.keys() == together.keys() == {(b, i) for b in range(3) for i in range(1, 400, 2)}
+    assert all(np.isclose(apart[k], together[k], rtol=1e-9) for k in apart)
+    assert left < 8 * mats.shape[2] * len(x) * len(mats)  # less than the projected vectors
