@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import calibration
+from ledgerlens.operators.metrics import precision_of_powers, ranking_metrics
 from ledgerlens.operators.ordering import cumulative_counts
+from ledgerlens.plans.scores import Calibration
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +77,24 @@ def test_calibration_steps(spark, scores):
     assert not probs
 
 
+def test_precision_of_powers_merges_scores_that_rounding_makes_equal(spark):
+    chance, edge = random.Random(4), [0.0, 1.0, np.nextafter(1.0, 0), np.nextafter(0.7, 0), 0.7, np.nextafter(0.7, 1), np.nextafter(0.7, 1) + 2**-53]
+    rows = [(chance.randrange(2), float(chance.choice([*edge, round(chance.random(), 2)]))) for _ in range(600)]
+    df = spark.createDataFrame(rows, "target int, p double")
+    powers = [1.0, 1.1, 1.6]
+    found = {r.gamma: r.auprc for r in precision_of_powers(df.withColumn("k", F.lit("a")), ["k"], "p", "target", powers).collect()}
+    grid = df.withColumn("gamma", F.explode(F.array(*map(F.lit, powers)))).withColumn("p", F.pow("p", "gamma"))
+    assert found == pytest.approx({r.gamma: r.auprc for r in ranking_metrics(grid, ["gamma"], "p", "target").collect()}, abs=1e-12)
+
+
+def test_calibration_counts_the_scores_once(spark, scores, monkeypatch):
+    calls = []
+    monkeypatch.setattr(calibration, "cumulative_counts", lambda *a, **k: calls.append(a) or cumulative_counts(*a, **k))
+    rows = [(int(r.id), r.split, int(r.target), r.detector, None if pd.isna(r.score) else float(r.score)) for r in scores.itertuples()]
+    fitted = Calibration(spark.createDataFrame(rows, "id long, split string, target int, detector string, score double"), ["heavy", "tied", "few", "none"])
+    assert fitted.ranked.count() == len(rows) and len(calls) == 1
+
+
 def test_cumulative_counts_find_buckets_with_compiled_comparisons(spark):
     x = np.random.default_rng(3).integers(0, 400, 900).astype(float)
     x[:3] = np.inf, -np.inf, 0.0
